@@ -99,3 +99,90 @@ def candle_partitioned_store(spark: SparkSession, data_dir: str, out_dir: str |
     latest = C.latest_revision(tables.candle_log(spark, data_dir))
     write_partitioned_candles(latest, path)
     return read_partitioned_candles(spark, path)
+
+
+# Reference SQL (DuckDB) for the candle jobs, over tables registered as views
+# under their names. Used by the tests as an independent statement of what
+# each job returns.
+
+def _feed_candles_sql(width: str, price: str = "price") -> str:
+    from candlewick.plans.feed import WIRE_TICKS_SQL
+    order = "ORDER BY time, sequence NULLS FIRST"
+    return f"""
+SELECT product_id,
+       strftime(b, '%Y-%m-%d %H:%M:%S') AS start_time,
+       strftime(b + INTERVAL {width}, '%Y-%m-%d %H:%M:%S') AS end_time,
+       first(p {order}) AS open, min(p) AS low, max(p) AS high, last(p {order}) AS close
+FROM (SELECT *, {price} AS p, time_bucket(INTERVAL {width}, time, TIMESTAMP '1970-01-01') AS b
+      FROM ({WIRE_TICKS_SQL}))
+GROUP BY product_id, b
+"""
+
+
+# One-minute candles from the feed.
+ONE_MINUTE_CANDLES_SQL = _feed_candles_sql("1 MINUTE")
+# Hourly candles from the feed.
+HOURLY_CANDLES_SQL = _feed_candles_sql("1 HOUR")
+# One-minute candles over prices rounded to 32-bit floats.
+FLOAT32_CANDLES_SQL = _feed_candles_sql("1 MINUTE", "CAST(price AS FLOAT)")
+
+# One-minute feed candles rolled up to 5, 15 and 30 minute periods.
+CANDLE_PERIOD_VIEWS_SQL = f"""
+WITH m AS (
+  SELECT product_id, CAST(start_time AS TIMESTAMP) AS s, open, low, high, close
+  FROM ({ONE_MINUTE_CANDLES_SQL})
+)
+SELECT period_minutes, product_id,
+       strftime(b, '%Y-%m-%d %H:%M:%S') AS start_time,
+       strftime(b + to_minutes(period_minutes), '%Y-%m-%d %H:%M:%S') AS end_time,
+       first(open ORDER BY s) AS open, min(low) AS low, max(high) AS high,
+       last(close ORDER BY s) AS close, CAST(count(*) AS INTEGER) AS minutes
+FROM (SELECT m.*, p.period_minutes,
+             time_bucket(to_minutes(p.period_minutes), s, TIMESTAMP '1970-01-01') AS b
+      FROM m CROSS JOIN (VALUES (5), (15), (30)) p(period_minutes))
+GROUP BY period_minutes, product_id, b
+"""
+
+# Newest revision per stored candle.
+CANDLE_LATEST_REVISION_SQL = """
+SELECT product_id, start_time, end_time,
+       CAST(open AS DOUBLE) AS open, CAST(low AS DOUBLE) AS low,
+       CAST(high AS DOUBLE) AS high, CAST(close AS DOUBLE) AS close, batch_id
+FROM candle_log
+QUALIFY row_number() OVER (PARTITION BY product_id, start_time ORDER BY batch_id DESC) = 1
+"""
+
+# Newest revisions rolled up to fifteen minutes.
+CANDLE_ROLLUP_FROM_LOG_SQL = f"""
+SELECT product_id,
+       strftime(b, '%Y-%m-%d %H:%M:%S') AS start_time,
+       strftime(b + INTERVAL 15 MINUTE, '%Y-%m-%d %H:%M:%S') AS end_time,
+       first(open ORDER BY s) AS open, min(low) AS low, max(high) AS high,
+       last(close ORDER BY s) AS close, CAST(count(*) AS INTEGER) AS minutes
+FROM (SELECT *, CAST(start_time AS TIMESTAMP) AS s,
+             time_bucket(INTERVAL 15 MINUTE, CAST(start_time AS TIMESTAMP), TIMESTAMP '1970-01-01') AS b
+      FROM ({CANDLE_LATEST_REVISION_SQL}))
+GROUP BY product_id, b
+"""
+
+# The live chart: 36 newest candles per product.
+LIVE_CANDLE_VIEW_SQL = f"""
+SELECT product_id, start_time, end_time, open, low, high, close
+FROM ({CANDLE_LATEST_REVISION_SQL})
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY start_time DESC) <= 36
+"""
+
+# Three newest raw stored rows per product.
+LATEST_CANDLES_RAW_SQL = """
+SELECT product_id, CAST(rn AS INTEGER) AS rn, start_time, end_time,
+       CAST(open AS DOUBLE) AS open, CAST(low AS DOUBLE) AS low,
+       CAST(high AS DOUBLE) AS high, CAST(close AS DOUBLE) AS close, batch_id
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY end_time DESC, batch_id DESC) AS rn
+      FROM candle_log)
+WHERE rn <= 3
+"""
+
+# The partitioned candle store read back.
+CANDLE_PARTITIONED_STORE_SQL = f"""
+SELECT *, CAST(substr(start_time, 1, 10) AS DATE) AS candle_date FROM ({CANDLE_LATEST_REVISION_SQL})
+"""

@@ -89,3 +89,83 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+# Reference SQL (DuckDB) for the ratio jobs, over tables registered as views
+# under their names. Used by the tests as an independent statement of what
+# each job returns.
+
+_PAIR_LABEL_SQL = "split_part(base, '-', 1) || '-' || split_part(quote, '-', 1)"
+
+
+def _snapshot_sql(candles_sql: str) -> str:
+    return f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY end_time DESC, batch_id DESC) AS rn
+  FROM ({candles_sql})
+), s AS (
+  SELECT product_id, avg(close) AS m, max(end_time) AS last_end
+  FROM r WHERE rn <= 3 GROUP BY product_id HAVING count(*) >= 3
+), p AS (SELECT DISTINCT base, quote FROM product_pairs)
+SELECT p.base, p.quote, {_PAIR_LABEL_SQL} AS product_id, b.last_end AS time,
+       CASE WHEN q.m <> 0 THEN b.m / q.m END AS ratio
+FROM p JOIN s b ON b.product_id = p.base JOIN s q ON q.product_id = p.quote
+"""
+
+
+def _rolling_sql(candles_sql: str) -> str:
+    """Rolling ratios over candles with ``product_id``, text ``end_time``, ``close``."""
+    return f"""
+WITH c AS (
+  SELECT product_id, CAST(end_time AS TIMESTAMP) AS e, close FROM ({candles_sql})
+), m AS (
+  SELECT product_id, e, avg(close) OVER w AS mean_close, count(*) OVER w AS k
+  FROM c WINDOW w AS (PARTITION BY product_id ORDER BY e ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+), p AS (SELECT DISTINCT base, quote FROM product_pairs),
+b AS (SELECT p.base, p.quote, m.e, m.mean_close FROM p JOIN m ON m.product_id = p.base WHERE m.k = 3),
+q AS (SELECT p.base, p.quote, m.e, m.mean_close FROM p JOIN m ON m.product_id = p.quote WHERE m.k = 3)
+SELECT b.base, b.quote, {_PAIR_LABEL_SQL.replace('base', 'b.base').replace('quote', 'b.quote')} AS product_id,
+       strftime(b.e, '%Y-%m-%d %H:%M:%S') AS time,
+       CASE WHEN q.mean_close <> 0 THEN b.mean_close / q.mean_close END AS ratio
+FROM b ASOF JOIN q ON b.base = q.base AND b.quote = q.quote AND b.e >= q.e
+"""
+
+
+def _reference_sql():
+    from candlewick.plans.candles import CANDLE_LATEST_REVISION_SQL, HOURLY_CANDLES_SQL, ONE_MINUTE_CANDLES_SQL
+    raw = ("SELECT product_id, end_time, CAST(close AS DOUBLE) AS close, batch_id FROM candle_log")
+    return {
+        "snapshot": _snapshot_sql(CANDLE_LATEST_REVISION_SQL),
+        "snapshot_raw": _snapshot_sql(raw),
+        "rolling": _rolling_sql(CANDLE_LATEST_REVISION_SQL),
+        "hourly": _rolling_sql(HOURLY_CANDLES_SQL),
+        "minute": _rolling_sql(ONE_MINUTE_CANDLES_SQL),
+    }
+
+
+_SQL = _reference_sql()
+# Snapshot ratio per pair over the newest three latest-revision candles.
+PAIR_RATIO_SNAPSHOT_SQL = _SQL["snapshot"]
+# Snapshot ratio over the newest three raw stored rows.
+PAIR_RATIO_SNAPSHOT_RAW_SQL = _SQL["snapshot_raw"]
+# Whole rolling ratio history over latest-revision candles.
+ROLLING_PAIR_RATIO_SQL = _SQL["rolling"]
+# Rolling ratio history over hourly candles from the feed.
+HOURLY_RATIO_FROM_WIRE_SQL = _SQL["hourly"]
+# Each pair's 36 newest rolling ratios over one-minute feed candles.
+WIRE_TO_RECENT_RATIOS_SQL = f"""
+SELECT base, quote, CAST(rn AS INTEGER) AS rn, product_id, time, ratio
+FROM (SELECT *, row_number() OVER (PARTITION BY base, quote ORDER BY time DESC) AS rn
+      FROM ({_SQL["minute"]}))
+WHERE rn <= 36
+"""
+# The stored ratio log with parsed times.
+RATIO_HISTORY_SCAN_SQL = """
+SELECT product_id, try_strptime(time, '%Y-%m-%d %H:%M:%S') AS time, ratio FROM ratio_log
+"""
+# The ratio log after one refresh appends the snapshot rows.
+PAIR_RATIO_REFRESH_SQL = f"""
+SELECT product_id, time, ratio FROM ratio_log
+UNION ALL
+SELECT product_id, time, ratio FROM ({PAIR_RATIO_SNAPSHOT_SQL})
+"""

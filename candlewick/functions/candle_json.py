@@ -49,3 +49,16 @@ def parse_candle_messages(messages: DataFrame, text_col: str = "json") -> DataFr
     parsed = messages.select(*others, candle_from_json(F.col(text_col)).alias("_m"))
     return (parsed.where(F.col("_m.start_time").isNotNull())
             .select(*others, *[F.col(f"_m.{c}").alias(c) for c in CANDLE_COLUMNS]))
+
+
+def latest_messages(messages: DataFrame, order: str = "seq", text_col: str = "json") -> DataFrame:
+    """What a live chart holds after receiving ``messages`` in ``order``.
+
+    Invalid messages are skipped; for each ``(product_id, start_time)`` the
+    last valid message wins (an upsert keyed by candle). One grouped
+    aggregate, partially reduced before the shuffle.
+    """
+    parsed = parse_candle_messages(messages.select(order, text_col), text_col)
+    payload = F.struct(*[c for c in CANDLE_COLUMNS if c not in ("product_id", "start_time")])
+    newest = parsed.groupBy("product_id", "start_time").agg(F.max_by(payload, order).alias("_m"))
+    return newest.select("product_id", "start_time", "_m.*").select(*CANDLE_COLUMNS)

@@ -119,11 +119,22 @@ def typed_fields(parsed: Column, price_type: str = "double") -> list[Column]:
     return [F.when(ok, typed_field(parsed, n, price_type)).alias(n) for n in TICK_FIELDS]
 
 
+def parse_once(messages: DataFrame, keep: tuple[str, ...], text: Column, alias: str = "_p") -> DataFrame:
+    """``keep`` columns plus the parsed struct ``alias``, parsed exactly once.
+
+    The parse is wrapped in a one-element ``explode``: a generator is a
+    barrier the optimizer does not push filters through, so a later filter on
+    decoded fields (``is_tick``) is evaluated on the parsed struct instead of
+    being rewritten into several copies of the JSON parse below it.
+    """
+    return messages.select(*keep, F.explode(F.array(parse_raw(text))).alias(alias))
+
+
 def decode_wire(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",),
                 price_type: str = "double", legacy: bool = False) -> DataFrame:
     """One typed tick row per feed record: ``keep`` columns plus the 17 fields."""
     inner = unwrap_legacy(F.col("value")) if legacy else unwrap(F.col("value"))
-    parsed = messages.select(*keep, parse_raw(inner).alias("_p"))
+    parsed = parse_once(messages, keep, inner)
     return parsed.select(*keep, *typed_fields(F.col("_p"), price_type))
 
 

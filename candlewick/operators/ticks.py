@@ -34,8 +34,7 @@ def classify(messages: DataFrame, keep: tuple[str, ...] = ("msg_id", "log_time",
     a JSON object), ``no_product`` or ``no_time`` (missing or not
     convertible). One JSON parse serves both the tick and the reject side.
     """
-    inner = wire.unwrap(F.col("value"))
-    parsed = messages.select(*keep, wire.parse_raw(inner).alias("_p"))
+    parsed = wire.parse_once(messages, keep, wire.unwrap(F.col("value")))
     ok = wire.is_object(F.col("_p"))
     typed = parsed.select(*keep, ok.alias("_ok"), *wire.typed_fields(F.col("_p")))
     reason = (

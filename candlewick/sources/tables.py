@@ -26,8 +26,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Decoding the feed is per-row work (a JSON parse per record). A large feed
+    arrives as many files and splits, and this is a no-op; a small or
+    unsplittable file would otherwise leave the parse to a single task, so it
+    is dealt round-robin to ``defaultParallelism`` partitions first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def wire_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, WIRE_MESSAGES)
+    """The raw feed, spread so the per-record decode runs on every core."""
+    return spread(read_table(spark, data_dir, WIRE_MESSAGES))
 
 
 def candle_log(spark: SparkSession, data_dir: str) -> DataFrame:

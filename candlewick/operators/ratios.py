@@ -89,24 +89,27 @@ def asof_pair_ratios(means: DataFrame, pairs: DataFrame) -> DataFrame:
     """Match each base mean with the quote's latest mean at or before it.
 
     ``means`` is the output of :func:`trailing_means` (only rows with a mean).
-    For each pair, base and quote rows are unioned into one series ordered by
-    time (quote first on equal times, so a quote candle at the same end time
-    counts); a running ``last(..., ignorenulls)`` carries the newest quote
-    mean forward to every base row. This is an as-of join without a range
-    join or a pairwise product: one shuffle by pair, one sort per pair.
+    Each mean row is tagged, through one join with the small table of pair
+    roles, as the base side and/or the quote side of every pair naming its
+    product; the tagged series is ordered by time within each pair (quote
+    first on equal times, so a quote candle at the same end time counts) and a
+    running ``last(..., ignorenulls)`` carries the newest quote mean forward
+    to every base row. This is an as-of join without a range join or a
+    pairwise product: one pass over the means, one shuffle by pair.
     """
-    ps = distinct_pairs(pairs)
-    base_side = ps.join(means.withColumnRenamed("product_id", "base"), "base").select(
-        "base", "quote", "end_ts", F.lit(1).alias("_side"),
-        F.col("mean_close").alias("b_mean"), F.lit(None).cast("struct<m:double>").alias("_q"))
-    quote_side = ps.join(means.withColumnRenamed("product_id", "quote"), "quote").select(
-        "base", "quote", "end_ts", F.lit(0).alias("_side"),
-        F.lit(None).cast("double").alias("b_mean"), F.struct(F.col("mean_close").alias("m")).alias("_q"))
-    series = base_side.unionByName(quote_side)
+    ps = pairs.select("base", "quote").distinct()
+    roles = bounded_broadcast(
+        ps.select(F.col("base").alias("product_id"), "base", "quote", F.lit(1).alias("_side"))
+        .unionByName(ps.select(F.col("quote").alias("product_id"), "base", "quote", F.lit(0).alias("_side"))))
+    is_base = F.col("_side") == 1
+    series = means.join(roles, "product_id").select(
+        "base", "quote", "end_ts", "_side",
+        F.when(is_base, F.col("mean_close")).alias("b_mean"),
+        F.when(~is_base, F.struct(F.col("mean_close").alias("m"))).alias("_q"))
     w = (Window.partitionBy("base", "quote").orderBy("end_ts", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = series.withColumn("_q_last", F.last("_q", ignorenulls=True).over(w)).where(
-        (F.col("_side") == 1) & F.col("_q_last").isNotNull())
+        is_base & F.col("_q_last").isNotNull())
     return matched.select(
         "base", "quote", pair_label(F.col("base"), F.col("quote")).alias("product_id"),
         F.date_format("end_ts", TIME_TEXT).alias("time"),

@@ -94,7 +94,7 @@ def window_end(time_col: Column, width_seconds: int) -> Column:
 
 
 def late_ticks(ticks_df: DataFrame, delay_seconds: int = 300, width_seconds: int = 60,
-               bucket_seconds: int = 60) -> DataFrame:
+               bucket_seconds: int = 10) -> DataFrame:
     """Ticks a shared event-time watermark would drop from windowed candles.
 
     Arrival order is ``(log_time, msg_id)``. For each tick the watermark W is
@@ -105,7 +105,9 @@ def late_ticks(ticks_df: DataFrame, delay_seconds: int = 300, width_seconds: int
     into ``bucket_seconds`` slices of ``log_time``; each slice's maximum is
     carried forward over the (small) table of slices, and within a slice a
     running maximum over rows in arrival order finishes the job. A slice is
-    the unit of parallelism, so a busy stretch spreads over many slices.
+    the unit of parallelism, so a busy stretch spreads over many slices; the
+    slice table has one row per slice (a month of 10-second slices is 260k
+    rows), small enough for its single ordered pass.
     """
     bucket_us = F.lit(int(bucket_seconds) * 1_000_000)
     arrival_us = F.unix_micros("log_time")

@@ -7,7 +7,7 @@ and return the stored rows read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.candle_json import candle_to_json
@@ -101,6 +101,36 @@ def candle_partitioned_store(spark: SparkSession, data_dir: str, out_dir: str |
     return read_partitioned_candles(spark, path)
 
 
+def candle_gaps(bars: DataFrame) -> DataFrame:
+    """Runs of missing one-minute candles between a product's candles.
+
+    ``bars`` holds ``product_id`` and timestamp ``start_ts``. A lag over each
+    product's candles (at most one row per product and minute, so the window
+    stays small however many ticks fed them) finds where consecutive
+    candles are more than one minute apart.
+    """
+    w = Window.partitionBy("product_id").orderBy("start_ts")
+    prev = bars.select("product_id", "start_ts", F.lag("start_ts").over(w).alias("prev_start"))
+    gap_minutes = (F.unix_seconds("start_ts") - F.unix_seconds("prev_start")) / 60 - 1
+    gaps = prev.where(F.col("prev_start").isNotNull() & (gap_minutes >= 1))
+    return gaps.select(
+        "product_id",
+        C.time_text(F.col("prev_start") + F.expr("INTERVAL 1 MINUTE")).alias("gap_start"),
+        C.time_text(F.col("start_ts")).alias("gap_end"),
+        gap_minutes.cast("bigint").alias("missing_minutes"),
+    )
+
+
+def candle_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, each run of minutes without a candle between two candles.
+
+    Tells a quiet market from a stalled feed: long runs on a product that
+    usually trades every minute point at the feed, not the market.
+    """
+    bars = C.ohlc_bars(wire_ticks(spark, data_dir), "1 minute")
+    return candle_gaps(bars.select("product_id", F.col("window.start").alias("start_ts")))
+
+
 # Reference SQL (DuckDB) for the candle jobs, over tables registered as views
 # under their names. Used by the tests as an independent statement of what
 # each job returns.
@@ -186,3 +216,15 @@ WHERE rn <= 3
 CANDLE_PARTITIONED_STORE_SQL = f"""
 SELECT *, CAST(substr(start_time, 1, 10) AS DATE) AS candle_date FROM ({CANDLE_LATEST_REVISION_SQL})
 """
+
+# Runs of missing minutes between consecutive one-minute feed candles.
+CANDLE_GAP_REPORT_SQL = f"""
+SELECT product_id,
+       strftime(prev_start + INTERVAL 1 MINUTE, '%Y-%m-%d %H:%M:%S') AS gap_start,
+       strftime(s, '%Y-%m-%d %H:%M:%S') AS gap_end,
+       CAST((epoch(s) - epoch(prev_start)) / 60 - 1 AS BIGINT) AS missing_minutes
+FROM (SELECT product_id, CAST(start_time AS TIMESTAMP) AS s,
+             lag(CAST(start_time AS TIMESTAMP)) OVER (PARTITION BY product_id ORDER BY start_time) AS prev_start
+      FROM ({ONE_MINUTE_CANDLES_SQL}))
+WHERE prev_start IS NOT NULL AND s - prev_start > INTERVAL 1 MINUTE
+"""

@@ -18,6 +18,8 @@ their trailing windows need.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,6 @@ class CandleTable:
         """Merge revisions (any number of batch ids); return the batch's newest rows."""
         incoming = C.latest_revision(revisions.select(*TABLE_COLUMNS)).withColumn(
             "candle_date", F.to_date(F.substring("start_time", 1, 10)))
-        incoming = incoming.checkpoint()
         dates = [r[0] for r in incoming.select("candle_date").distinct().collect()]
         if not dates:
             return incoming.drop("candle_date")
@@ -85,27 +86,52 @@ def affected_thresholds(changed: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("base", "quote", F.least("tb", "tq").alias("t_pair")))
 
 
-def recompute_ratios(candles: DataFrame, pairs_t: DataFrame, n: int = 3) -> DataFrame:
+def recompute_ratios(table: DataFrame, pairs_t: DataFrame, n: int = 3, lookback_days: int = 2) -> DataFrame:
     """Rolling ratios of base candles at or after each pair's threshold.
 
-    ``candles`` holds ``product_id``, ``end_ts``, ``close`` for the whole
-    table; ``pairs_t`` holds ``base``, ``quote``, ``t_pair``. Only the
-    products of affected pairs are read, each from its ``n``-th candle
-    before its earliest threshold.
+    ``table`` is the stored candle table (with its ``candle_date``
+    partition column); ``pairs_t`` holds ``base``, ``quote``, ``t_pair``
+    and is small (one row per affected pair). Only the products of affected
+    pairs are read, each from its ``n``-th candle before its earliest
+    threshold. That candle is looked for in the last ``lookback_days`` date
+    partitions before the threshold (partition pruning keeps the read to
+    recent data); products with fewer than ``n`` candles there are read
+    again without the date bound, so gaps of any length stay exact.
     """
-    need = (pairs_t.select(F.col("base").alias("product_id"), "t_pair")
-            .unionByName(pairs_t.select(F.col("quote").alias("product_id"), "t_pair"))
-            .groupBy("product_id").agg(F.min("t_pair").alias("t_min")))
-    scoped = candles.join(F.broadcast(need), "product_id")
-    before = scoped.where(F.col("end_ts") < F.col("t_min"))
-    ranked = before.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("end_ts").desc())))
-    bounds = (ranked.where(F.col("_r") <= n).groupBy("product_id")
-              .agg(F.min("end_ts").alias("lo"), F.max("end_ts").alias("p1")))
-    window_rows = scoped.join(F.broadcast(bounds), "product_id", "left").where(
+    spark = table.sparkSession
+    need_rows = {}
+    for r in pairs_t.collect():
+        for product in (r.base, r.quote):
+            need_rows[product] = min(need_rows.get(product, r.t_pair), r.t_pair)
+    need = spark.createDataFrame(list(need_rows.items()), "product_id string, t_min timestamp")
+    floor = min(need_rows.values())
+    candles = C.with_candle_times(table).select("product_id", "end_ts", "close", "candle_date")
+
+    def bounds_within(scope: DataFrame) -> DataFrame:
+        before = scope.where(F.col("end_ts") < F.col("t_min"))
+        ranked = before.withColumn(
+            "_r", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("end_ts").desc())))
+        return (ranked.where(F.col("_r") <= n).groupBy("product_id")
+                .agg(F.min("end_ts").alias("lo"), F.max("end_ts").alias("p1"), F.count(F.lit(1)).alias("k")))
+
+    lo_date = (floor - dt.timedelta(days=lookback_days)).date()
+    recent = candles.where(F.col("candle_date") >= F.lit(lo_date)).join(F.broadcast(need), "product_id")
+    bounds = bounds_within(recent).where(F.col("k") >= n).collect()
+    complete = {r.product_id for r in bounds}
+    short = [p for p in need_rows if p not in complete]
+    parts = []
+    if complete:
+        parts.append(recent.where(F.col("product_id").isin(sorted(complete))))
+    if short:
+        parts.append(candles.join(F.broadcast(need.where(F.col("product_id").isin(short))), "product_id"))
+    scoped = parts[0]
+    for extra in parts[1:]:
+        scoped = scoped.unionByName(extra)
+    bounds_df = bounds_within(scoped)
+    window_rows = scoped.join(F.broadcast(bounds_df), "product_id", "left").where(
         F.col("end_ts") >= F.coalesce("lo", "t_min"))
     means = (R.trailing_means(window_rows.select("product_id", "end_ts", "close"), n)
-             .join(F.broadcast(bounds.select("product_id", "p1")), "product_id", "left")
+             .join(F.broadcast(bounds_df.select("product_id", "p1")), "product_id", "left")
              .join(F.broadcast(need), "product_id")
              .where((F.col("end_ts") >= F.coalesce("p1", "t_min")) & F.col("has_mean"))
              .select("product_id", "end_ts", "mean_close", "has_mean"))
@@ -118,20 +144,23 @@ def recompute_ratios(candles: DataFrame, pairs_t: DataFrame, n: int = 3) -> Data
 class PairRatioRefresher:
     """``foreachBatch`` function: merge candle revisions, refresh ratios."""
 
-    def __init__(self, table: CandleTable, pairs: DataFrame, ratio_log_path: str, n: int = 3):
+    def __init__(self, table: CandleTable, pairs: DataFrame, ratio_log_path: str, n: int = 3,
+                 lookback_days: int = 2):
         self.table = table
         self.pairs = pairs.select("base", "quote").distinct()
         self.ratio_log_path = ratio_log_path
         self.n = n
+        self.lookback_days = lookback_days
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         batch = self.table.upsert(df)
         changed = C.with_candle_times(batch).select("product_id", "end_ts")
-        pairs_t = affected_thresholds(changed, self.pairs).checkpoint()
-        if pairs_t.isEmpty():
+        affected = affected_thresholds(changed, self.pairs).collect()
+        if not affected:
             return
-        stored = C.with_candle_times(self.table.read()).select("product_id", "end_ts", "close")
-        ratios = recompute_ratios(stored, pairs_t, self.n)
+        pairs_t = self.table.spark.createDataFrame(affected, "base string, quote string, t_pair timestamp")
+        stored = self.table.spark.read.parquet(self.table.path)
+        ratios = recompute_ratios(stored, pairs_t, self.n, self.lookback_days)
         revision_log.write_batch(ratios, self.ratio_log_path, batch_id, files=1)
 
 

@@ -36,11 +36,6 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
-def distinct_pairs(pairs: DataFrame, max_pairs: int = 100_000) -> DataFrame:
-    """Configured pairs, each counted once, broadcast after a size check."""
-    return bounded_broadcast(pairs.select("base", "quote").distinct(), max_pairs)
-
-
 def product_summary(recent: DataFrame, n: int = 3) -> DataFrame:
     """Per product: row count, mean close (nulls skipped), newest end time."""
     return recent.groupBy("product_id").agg(
@@ -50,23 +45,39 @@ def product_summary(recent: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def pair_roles(pairs: DataFrame, max_pairs: int = 100_000) -> DataFrame:
+    """Each configured pair once per side: ``product_id``, ``base``, ``quote``, ``_side``.
+
+    ``_side`` is 1 for the base and 0 for the quote. The table has two rows
+    per distinct pair and is broadcast after its size is checked.
+    """
+    ps = pairs.select("base", "quote").distinct()
+    return bounded_broadcast(
+        ps.select(F.col("base").alias("product_id"), "base", "quote", F.lit(1).alias("_side"))
+        .unionByName(ps.select(F.col("quote").alias("product_id"), "base", "quote", F.lit(0).alias("_side"))),
+        2 * max_pairs)
+
+
 def pair_ratio_snapshot(candles: DataFrame, pairs: DataFrame, n: int = 3) -> DataFrame:
     """Ratio of mean closes over each product's ``n`` newest candles.
 
     ``candles`` has ``product_id``, ``end_time`` (text), ``close`` and
-    ``batch_id``. A pair gets a row only when both sides have ``n`` candles.
-    The per-product summary has one row per product, so joining it to the
-    pair list twice is cheap; the two sides need not cover the same minutes.
+    ``batch_id``. A pair gets a row only when both sides have ``n`` candles;
+    the two sides need not cover the same minutes. The per-product summary
+    (one row per product) is computed once and tagged with its pair roles;
+    one small aggregate per pair then picks up both sides.
     """
     recent = newest_rows(candles, ("product_id",), [F.col("end_time").desc(), F.col("batch_id").desc()], n)
     summary = product_summary(recent, n).where(F.col("n_rows") >= n)
-    b = summary.select(F.col("product_id").alias("base"), F.col("mean_close").alias("b_mean"),
-                       F.col("last_end").alias("b_end"))
-    q = summary.select(F.col("product_id").alias("quote"), F.col("mean_close").alias("q_mean"))
-    joined = distinct_pairs(pairs).join(b, "base").join(q, "quote")
-    return joined.select(
+    tagged = summary.join(pair_roles(pairs), "product_id")
+    side = F.col("_side")
+    sides = tagged.groupBy("base", "quote").agg(
+        F.max(F.when(side == 1, F.struct("mean_close", "last_end"))).alias("b"),
+        F.max(F.when(side == 0, F.struct("mean_close"))).alias("q"))
+    both = sides.where(F.col("b").isNotNull() & F.col("q").isNotNull())
+    return both.select(
         "base", "quote", pair_label(F.col("base"), F.col("quote")).alias("product_id"),
-        F.col("b_end").alias("time"), safe_ratio(F.col("b_mean"), F.col("q_mean")).alias("ratio"),
+        F.col("b.last_end").alias("time"), safe_ratio(F.col("b.mean_close"), F.col("q.mean_close")).alias("ratio"),
     )
 
 
@@ -97,12 +108,8 @@ def asof_pair_ratios(means: DataFrame, pairs: DataFrame) -> DataFrame:
     to every base row. This is an as-of join without a range join or a
     pairwise product: one pass over the means, one shuffle by pair.
     """
-    ps = pairs.select("base", "quote").distinct()
-    roles = bounded_broadcast(
-        ps.select(F.col("base").alias("product_id"), "base", "quote", F.lit(1).alias("_side"))
-        .unionByName(ps.select(F.col("quote").alias("product_id"), "base", "quote", F.lit(0).alias("_side"))))
     is_base = F.col("_side") == 1
-    series = means.join(roles, "product_id").select(
+    series = means.join(pair_roles(pairs), "product_id").select(
         "base", "quote", "end_ts", "_side",
         F.when(is_base, F.col("mean_close")).alias("b_mean"),
         F.when(~is_base, F.struct(F.col("mean_close").alias("m"))).alias("_q"))

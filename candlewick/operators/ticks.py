@@ -94,12 +94,14 @@ def window_end(time_col: Column, width_seconds: int) -> Column:
 
 
 def late_ticks(ticks_df: DataFrame, delay_seconds: int = 300, width_seconds: int = 60,
-               bucket_seconds: int = 10) -> DataFrame:
-    """Ticks a shared event-time watermark would drop from windowed candles.
+               bucket_seconds: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
+    """Ticks an event-time watermark would drop from windowed candles.
 
     Arrival order is ``(log_time, msg_id)``. For each tick the watermark W is
-    the greatest event time among ticks that arrived strictly earlier, minus
-    ``delay_seconds``; a tick is late when its window ends at or before W.
+    the greatest event time among ticks that arrived strictly earlier (among
+    ticks with the same ``by`` values, when given: one watermark per
+    product, say), minus ``delay_seconds``; a tick is late when its window
+    ends at or before W.
 
     The running maximum is computed without a global sort: arrivals are cut
     into ``bucket_seconds`` slices of ``log_time``; each slice's maximum is
@@ -107,22 +109,23 @@ def late_ticks(ticks_df: DataFrame, delay_seconds: int = 300, width_seconds: int
     running maximum over rows in arrival order finishes the job. A slice is
     the unit of parallelism, so a busy stretch spreads over many slices; the
     slice table has one row per slice (a month of 10-second slices is 260k
-    rows), small enough for its single ordered pass.
+    rows), small enough for its ordered pass.
     """
+    keys = tuple(by)
     bucket_us = F.lit(int(bucket_seconds) * 1_000_000)
     arrival_us = F.unix_micros("log_time")
     t = ticks_df.withColumn("_bucket", arrival_us - F.pmod(arrival_us, bucket_us))
-    per_bucket = t.groupBy("_bucket").agg(F.max("time").alias("_bucket_max"))
+    per_bucket = t.groupBy(*keys, "_bucket").agg(F.max("time").alias("_bucket_max"))
     carried = per_bucket.select(
-        "_bucket",
+        *keys, "_bucket",
         F.max("_bucket_max").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         ).alias("_before_bucket"),
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy("log_time", "msg_id").rowsBetween(
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("log_time", "msg_id").rowsBetween(
         Window.unboundedPreceding, -1)
     seen = (
-        t.join(carried, "_bucket")
+        t.join(carried, [*keys, "_bucket"])
         .withColumn("_before_row", F.max("time").over(in_bucket))
         .withColumn("_max_seen", F.greatest("_before_bucket", "_before_row"))
     )

@@ -39,3 +39,20 @@ def test_late_ticks_match_running_maximum(spark):
     got = {r.msg_id: (r.product_id, r.time, r.watermark) for r in K.late_ticks(df, bucket_seconds=600).collect()}
     assert got == brute_late(rows)
     assert 1001 in got
+
+
+def test_per_product_watermarks(spark):
+    rnd = random.Random(9)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        arrive = t0 + dt.timedelta(seconds=rnd.randrange(0, 3600))
+        lag = rnd.choice([0, 2, 350, 1200])
+        rows.append((i, rnd.choice(["A", "B", "C"]), arrive - dt.timedelta(seconds=lag), arrive))
+    df = spark.createDataFrame(rows, "msg_id bigint, product_id string, time timestamp, log_time timestamp")
+    got = {r.msg_id: (r.product_id, r.time, r.watermark)
+           for r in K.late_ticks(df, bucket_seconds=60, by=("product_id",)).collect()}
+    want = {}
+    for product in ("A", "B", "C"):
+        want.update(brute_late([r for r in rows if r[1] == product]))
+    assert got == want

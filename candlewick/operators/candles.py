@@ -68,6 +68,16 @@ def ohlc_candles(ticks: DataFrame, width: str = "1 minute", price: str = "price"
     return candle_projection(ohlc_bars(ticks, width, price))
 
 
+def product_route(rows: DataFrame, product: str) -> DataFrame:
+    """Rows of one product (exact, case-sensitive match).
+
+    On a stream, the filter sits below the watermark, so a query built on
+    the routed rows has a watermark driven by that product alone. To store
+    all products at once, write partitioned by ``product_id`` instead.
+    """
+    return rows.where(F.col("product_id") == F.lit(product))
+
+
 def with_candle_times(candles: DataFrame) -> DataFrame:
     """Add timestamp ``start_ts``/``end_ts`` parsed from the stored text."""
     return candles.withColumns({

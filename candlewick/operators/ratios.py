@@ -37,7 +37,12 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def product_summary(recent: DataFrame, n: int = 3) -> DataFrame:
-    """Per product: row count, mean close (nulls skipped), newest end time."""
+    """Per product: row count, mean close (nulls skipped), newest end time.
+
+    The count gates warm-up (a ratio needs ``n`` candles per side), the mean
+    is the ratio's numerator or denominator, and the newest end time stamps
+    the ratio. One grouped aggregate yields all three.
+    """
     return recent.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg("close").alias("mean_close"),

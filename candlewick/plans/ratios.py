@@ -10,6 +10,7 @@ from candlewick.operators import ratios as R
 from candlewick.plans.candles import wire_ticks
 from candlewick.session import job_dir
 from candlewick.sources import tables
+from candlewick.sources.paths import has_data
 
 
 def latest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def pair_ratio_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     store = store_dir or job_dir(spark, "ratio_store")
     log_path = f"{store}/ratio_log"
-    if not _exists(spark, log_path):
+    if not has_data(spark, log_path):
         tables.ratio_log(spark, data_dir).select("product_id", "time", "ratio") \
             .write.mode("errorifexists").parquet(log_path)
     snapshot = pair_ratio_snapshot(spark, data_dir, n)
@@ -85,12 +86,6 @@ def pair_ratio_refresh(spark: SparkSession, data_dir: str, store_dir: str | None
     return spark.read.parquet(log_path).select("product_id", "time", "ratio")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 # Reference SQL (DuckDB) for the ratio jobs, over tables registered as views
 # under their names. Used by the tests as an independent statement of what
 # each job returns.

@@ -26,18 +26,11 @@ from pyspark.sql import functions as F
 from candlewick.operators import candles as C
 from candlewick.operators import ratios as R
 from candlewick.sinks import revision_log
+from candlewick.sources.paths import has_data
 
 TABLE_COLUMNS = ("product_id", "start_time", "end_time", "open", "low", "high", "close", "batch_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(not s.getPath().getName().startswith(("_", "."))
-                                for s in fs.listStatus(p))
-
-
 class CandleTable:
     """Newest candle revisions, keyed by ``(product_id, start_time)``."""
 
@@ -46,7 +39,7 @@ class CandleTable:
         self.path = path
 
     def read(self) -> DataFrame:
-        if not _exists(self.spark, self.path):
+        if not has_data(self.spark, self.path):
             return self.spark.createDataFrame(
                 [], "product_id string, start_time string, end_time string, open double, low double, "
                     "high double, close double, batch_id bigint")
@@ -166,7 +159,7 @@ class PairRatioRefresher:
 
 def ratio_history_from_log(spark: SparkSession, ratio_log_path: str) -> DataFrame:
     """Per ``(base, quote, time)``, the newest logged ratio."""
-    if not _exists(spark, ratio_log_path):
+    if not has_data(spark, ratio_log_path):
         return spark.createDataFrame([], "base string, quote string, product_id string, time string, ratio double")
     log = revision_log.read_log(spark, ratio_log_path)
     return revision_log.newest_per_key(log, ("base", "quote", "time"), ("product_id", "ratio")).select(

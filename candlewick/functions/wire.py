@@ -84,13 +84,21 @@ def unwrap_legacy(value: Column) -> Column:
     return F.regexp_replace(text, r'^"|"$', "")
 
 
-def parse_raw(inner: Column) -> Column:
-    """Parse object text into a struct of the 17 fields as text.
+def parse_schema(fields: tuple[str, ...] = TICK_FIELDS) -> T.StructType:
+    """Text schema of the wanted fields, plus the malformed-record marker."""
+    return T.StructType([T.StructField(n, T.StringType()) for n in fields]
+                        + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
-    Malformed text yields a struct whose ``_corrupt_record`` is set; null or
-    empty text yields null.
+
+def parse_raw(inner: Column, fields: tuple[str, ...] = TICK_FIELDS) -> Column:
+    """Parse object text into a struct of the wanted fields as text.
+
+    Fields not asked for are skipped by the parser without being
+    materialised. Malformed text yields a struct whose ``_corrupt_record``
+    is set; null or empty text yields null.
     """
-    return F.from_json(inner, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    schema = _PARSE_SCHEMA if tuple(fields) == TICK_FIELDS else parse_schema(tuple(fields))
+    return F.from_json(inner, schema, _PARSE_OPTIONS)
 
 
 def is_object(parsed: Column) -> Column:
@@ -110,16 +118,18 @@ def typed_field(parsed: Column, name: str, price_type: str = "double") -> Column
     return raw
 
 
-def typed_fields(parsed: Column, price_type: str = "double") -> list[Column]:
-    """All 17 typed fields, aliased, in wire order.
+def typed_fields(parsed: Column, price_type: str = "double",
+                 fields: tuple[str, ...] = TICK_FIELDS) -> list[Column]:
+    """The typed ``fields`` (all 17 by default), aliased, in wire order.
 
     A value that is not a JSON object gives nulls in every field.
     """
     ok = is_object(parsed)
-    return [F.when(ok, typed_field(parsed, n, price_type)).alias(n) for n in TICK_FIELDS]
+    return [F.when(ok, typed_field(parsed, n, price_type)).alias(n) for n in fields]
 
 
-def parse_once(messages: DataFrame, keep: tuple[str, ...], text: Column, alias: str = "_p") -> DataFrame:
+def parse_once(messages: DataFrame, keep: tuple[str, ...], text: Column, alias: str = "_p",
+               fields: tuple[str, ...] = TICK_FIELDS) -> DataFrame:
     """``keep`` columns plus the parsed struct ``alias``, parsed exactly once.
 
     The parse is wrapped in a one-element ``explode``: a generator is a
@@ -127,15 +137,21 @@ def parse_once(messages: DataFrame, keep: tuple[str, ...], text: Column, alias:
     decoded fields (``is_tick``) is evaluated on the parsed struct instead of
     being rewritten into several copies of the JSON parse below it.
     """
-    return messages.select(*keep, F.explode(F.array(parse_raw(text))).alias(alias))
+    return messages.select(*keep, F.explode(F.array(parse_raw(text, fields))).alias(alias))
 
 
 def decode_wire(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",),
-                price_type: str = "double", legacy: bool = False) -> DataFrame:
-    """One typed tick row per feed record: ``keep`` columns plus the 17 fields."""
+                price_type: str = "double", legacy: bool = False,
+                fields: tuple[str, ...] = TICK_FIELDS) -> DataFrame:
+    """One typed tick row per feed record: ``keep`` columns plus ``fields``.
+
+    Jobs that use only some fields (candles need four) ask for just those,
+    so the parser skips the rest.
+    """
     inner = unwrap_legacy(F.col("value")) if legacy else unwrap(F.col("value"))
-    parsed = parse_once(messages, keep, inner)
-    return parsed.select(*keep, *typed_fields(F.col("_p"), price_type))
+    wanted = tuple(f for f in TICK_FIELDS if f in set(fields))
+    parsed = parse_once(messages, keep, inner, fields=wanted)
+    return parsed.select(*keep, *typed_fields(F.col("_p"), price_type, wanted))
 
 
 def is_tick() -> Column:

@@ -17,14 +17,26 @@ from candlewick.session import bounded_broadcast
 DECODED_COLUMNS = ("msg_id",) + TICK_FIELDS
 
 
-def decode(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), legacy: bool = False) -> DataFrame:
+# Fields the candle, conflation and audit jobs read from a tick.
+CANDLE_FIELDS = ("sequence", "product_id", "price", "time")
+CONFLATION_FIELDS = CANDLE_FIELDS + ("best_bid", "best_ask", "last_size")
+
+
+def decode(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",), legacy: bool = False,
+           fields: tuple[str, ...] = TICK_FIELDS) -> DataFrame:
     """One typed row per feed record (bad values become nulls)."""
-    return wire.decode_wire(messages, keep=keep, legacy=legacy)
+    return wire.decode_wire(messages, keep=keep, legacy=legacy, fields=fields)
 
 
-def ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """Decoded records that are usable ticks (product and time present)."""
-    return decode(messages, keep).where(wire.is_tick())
+def ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",),
+          fields: tuple[str, ...] = TICK_FIELDS) -> DataFrame:
+    """Decoded records that are usable ticks (product and time present).
+
+    ``fields`` narrows the parse to what the caller reads; ``product_id``
+    and ``time`` are always decoded since they decide what a tick is.
+    """
+    wanted = tuple(dict.fromkeys(tuple(fields) + ("product_id", "time")))
+    return decode(messages, keep, fields=wanted).where(wire.is_tick())
 
 
 def classify(messages: DataFrame, keep: tuple[str, ...] = ("msg_id", "log_time", "value")) -> DataFrame:

@@ -17,9 +17,9 @@ from candlewick.session import job_dir
 from candlewick.sources import tables
 
 
-def wire_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable ticks decoded from the raw feed table."""
-    return K.ticks(tables.wire_messages(spark, data_dir))
+def wire_ticks(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = K.CANDLE_FIELDS) -> DataFrame:
+    """Usable ticks decoded from the raw feed table (the candle fields by default)."""
+    return K.ticks(tables.wire_messages(spark, data_dir), fields=fields)
 
 
 def ohlc_candles_1m(spark: SparkSession, data_dir: str) -> DataFrame:

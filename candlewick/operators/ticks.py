@@ -106,7 +106,7 @@ def window_end(time_col: Column, width_seconds: int) -> Column:
 
 
 def late_ticks(ticks_df: DataFrame, delay_seconds: int = 300, width_seconds: int = 60,
-               bucket_seconds: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
+               slices: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Ticks an event-time watermark would drop from windowed candles.
 
     Arrival order is ``(log_time, msg_id)``. For each tick the watermark W is
@@ -115,31 +115,36 @@ def late_ticks(ticks_df: DataFrame, delay_seconds: int = 300, width_seconds: int
     product, say), minus ``delay_seconds``; a tick is late when its window
     ends at or before W.
 
-    The running maximum is computed without a global sort: arrivals are cut
-    into ``bucket_seconds`` slices of ``log_time``; each slice's maximum is
-    carried forward over the (small) table of slices, and within a slice a
-    running maximum over rows in arrival order finishes the job. A slice is
-    the unit of parallelism, so a busy stretch spreads over many slices; the
-    slice table has one row per slice (a month of 10-second slices is 260k
-    rows), small enough for its ordered pass.
+    The running maximum needs no global sort and no single task: the ticks
+    are range-partitioned on ``(*by, log_time, msg_id)`` into ``slices``
+    contiguous, balanced slices (sampling splits even a burst of arrivals in
+    one instant, by ``msg_id``). Each slice's maximum is carried forward over
+    the small table of slices, and a running maximum inside each slice, in
+    arrival order, finishes the job.
+
+    The slice assignment is cut to the shared checkpoint folder (one job at
+    call time): both uses of it must see the same slice bounds, and that
+    also means the input is computed once. Pass only the columns needed
+    (``msg_id``, ``log_time``, ``product_id``, ``time``, and ``by``).
     """
     keys = tuple(by)
-    bucket_us = F.lit(int(bucket_seconds) * 1_000_000)
-    arrival_us = F.unix_micros("log_time")
-    t = ticks_df.withColumn("_bucket", arrival_us - F.pmod(arrival_us, bucket_us))
-    per_bucket = t.groupBy(*keys, "_bucket").agg(F.max("time").alias("_bucket_max"))
-    carried = per_bucket.select(
-        *keys, "_bucket",
-        F.max("_bucket_max").over(
-            Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_before_bucket"),
+    n = slices or int(ticks_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    t = (ticks_df.repartitionByRange(int(n), *keys, "log_time", "msg_id")
+         .withColumn("_slice", F.spark_partition_id())
+         .checkpoint())
+    per_slice = t.groupBy(*keys, "_slice").agg(F.max("time").alias("_slice_max"))
+    carried = per_slice.select(
+        *keys, "_slice",
+        F.max("_slice_max").over(
+            Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_before_slice"),
     )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("log_time", "msg_id").rowsBetween(
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("log_time", "msg_id").rowsBetween(
         Window.unboundedPreceding, -1)
     seen = (
-        t.join(carried, [*keys, "_bucket"])
-        .withColumn("_before_row", F.max("time").over(in_bucket))
-        .withColumn("_max_seen", F.greatest("_before_bucket", "_before_row"))
+        t.join(carried, [*keys, "_slice"])
+        .withColumn("_before_row", F.max("time").over(in_slice))
+        .withColumn("_max_seen", F.greatest("_before_slice", "_before_row"))
     )
     w = F.col("_max_seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
     flagged = seen.withColumn("watermark", w).where(

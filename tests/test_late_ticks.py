@@ -32,11 +32,14 @@ def test_late_ticks_match_running_maximum(spark):
         arrive = t0 + dt.timedelta(seconds=rnd.randrange(0, 7200), microseconds=rnd.randrange(0, 10**6))
         lag = rnd.choice([0, 1, 5, 30, 400, 900, 3600])
         rows.append((i, rnd.choice(["A", "B"]), arrive - dt.timedelta(seconds=lag), arrive))
-    # Two records arriving at the same instant: msg_id decides their order.
+    # A burst arriving in one instant, and two records at the same instant
+    # whose msg_id decides their order.
+    burst = t0 + dt.timedelta(seconds=5000)
+    rows += [(600 + i, "A", burst - dt.timedelta(seconds=rnd.choice([0, 400, 900])), burst) for i in range(150)]
     rows.append((1000, "A", t0 + dt.timedelta(seconds=9000), t0 + dt.timedelta(seconds=9000)))
     rows.append((1001, "B", t0 + dt.timedelta(seconds=8000), t0 + dt.timedelta(seconds=9000)))
     df = spark.createDataFrame(rows, "msg_id bigint, product_id string, time timestamp, log_time timestamp")
-    got = {r.msg_id: (r.product_id, r.time, r.watermark) for r in K.late_ticks(df, bucket_seconds=600).collect()}
+    got = {r.msg_id: (r.product_id, r.time, r.watermark) for r in K.late_ticks(df, slices=7).collect()}
     assert got == brute_late(rows)
     assert 1001 in got
 
@@ -51,7 +54,7 @@ def test_per_product_watermarks(spark):
         rows.append((i, rnd.choice(["A", "B", "C"]), arrive - dt.timedelta(seconds=lag), arrive))
     df = spark.createDataFrame(rows, "msg_id bigint, product_id string, time timestamp, log_time timestamp")
     got = {r.msg_id: (r.product_id, r.time, r.watermark)
-           for r in K.late_ticks(df, bucket_seconds=60, by=("product_id",)).collect()}
+           for r in K.late_ticks(df, slices=5, by=("product_id",)).collect()}
     want = {}
     for product in ("A", "B", "C"):
         want.update(brute_late([r for r in rows if r[1] == product]))

@@ -48,6 +48,16 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Make the session's wall clock UTC if it is not already.
+
+    Candle bounds, ratio times and dates are UTC text; parsing and
+    formatting them in another session time zone would shift them.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

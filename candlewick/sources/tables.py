@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.session import ensure_utc
+
 WIRE_MESSAGES = "wire_messages"
 CANDLE_LOG = "candle_log"
 RATIO_LOG = "ratio_log"
@@ -22,7 +24,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table (``<data_dir>/<name>.parquet``)."""
+    """Read one stored table (``<data_dir>/<name>.parquet``) in a UTC session."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

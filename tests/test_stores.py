@@ -68,3 +68,22 @@ def test_ratio_refresh_appends_to_existing_log(spark, sf0001):
     snap = ratio_jobs.pair_ratio_snapshot(spark, sf0001).count()
     assert after == before + snap
     assert ratio_jobs.pair_ratio_refresh(spark, sf0001, store_dir=store).count() == before + 2 * snap
+
+
+def test_split_replay_files_keep_arrival_order(spark, sf0001):
+    from candlewick.sources import replay
+
+    path = tempfile.mkdtemp(prefix="split-") + "/r"
+    msgs = spark.read.parquet(f"{sf0001}/wire_messages.parquet").select("msg_id", "log_time", "value")
+    replay.export_ordered(msgs, path, ("log_time", "msg_id"), slices=2, max_rows_per_file=100)
+    files = replay.data_files(spark, path)
+    assert len(files) > 2
+    last = None
+    total = 0
+    for f in files:
+        rows = [(r.log_time, r.msg_id) for r in spark.read.parquet(f).collect()]
+        assert rows == sorted(rows)
+        assert last is None or last <= rows[0]
+        last = rows[-1]
+        total += len(rows)
+    assert total == msgs.count()

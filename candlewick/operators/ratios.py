@@ -101,7 +101,7 @@ def trailing_means(candles: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def asof_pair_ratios(means: DataFrame, pairs: DataFrame) -> DataFrame:
+def asof_pair_ratios(means: DataFrame, pairs: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Match each base mean with the quote's latest mean at or before it.
 
     ``means`` is the output of :func:`trailing_means` (only rows with a mean).
@@ -111,10 +111,12 @@ def asof_pair_ratios(means: DataFrame, pairs: DataFrame) -> DataFrame:
     first on equal times, so a quote candle at the same end time counts) and a
     running ``last(..., ignorenulls)`` carries the newest quote mean forward
     to every base row. This is an as-of join without a range join or a
-    pairwise product: one pass over the means, one shuffle by pair.
+    pairwise product: one pass over the means, one shuffle by pair. A caller
+    that already holds the role table (small, built from known rows) may
+    pass it as ``roles``.
     """
     is_base = F.col("_side") == 1
-    series = means.join(pair_roles(pairs), "product_id").select(
+    series = means.join(roles if roles is not None else pair_roles(pairs), "product_id").select(
         "base", "quote", "end_ts", "_side",
         F.when(is_base, F.col("mean_close")).alias("b_mean"),
         F.when(~is_base, F.struct(F.col("mean_close").alias("m"))).alias("_q"))

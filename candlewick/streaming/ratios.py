@@ -93,9 +93,13 @@ def recompute_ratios(table: DataFrame, pairs_t: DataFrame, n: int = 3, lookback_
     """
     spark = table.sparkSession
     need_rows = {}
-    for r in pairs_t.collect():
+    affected = pairs_t.collect()
+    for r in affected:
         for product in (r.base, r.quote):
             need_rows[product] = min(need_rows.get(product, r.t_pair), r.t_pair)
+    roles = F.broadcast(spark.createDataFrame(
+        [(r.base, r.base, r.quote, 1) for r in affected] + [(r.quote, r.base, r.quote, 0) for r in affected],
+        "product_id string, base string, quote string, _side int"))
     need = spark.createDataFrame(list(need_rows.items()), "product_id string, t_min timestamp")
     floor = min(need_rows.values())
     candles = C.with_candle_times(table).select("product_id", "end_ts", "close", "candle_date")
@@ -128,7 +132,7 @@ def recompute_ratios(table: DataFrame, pairs_t: DataFrame, n: int = 3, lookback_
              .join(F.broadcast(need), "product_id")
              .where((F.col("end_ts") >= F.coalesce("p1", "t_min")) & F.col("has_mean"))
              .select("product_id", "end_ts", "mean_close", "has_mean"))
-    ratios = R.asof_pair_ratios(means, pairs_t.select("base", "quote"))
+    ratios = R.asof_pair_ratios(means, pairs_t.select("base", "quote"), roles)
     return (ratios.join(F.broadcast(pairs_t), ["base", "quote"])
             .where(F.to_timestamp("time", C.TIME_TEXT) >= F.col("t_pair"))
             .select(*R.RATIO_COLUMNS))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import wire
 from candlewick.functions.wire import TICK_FIELDS
-from candlewick.session import bounded_broadcast
+from candlewick.session import bounded_broadcast, materialize
 
 DECODED_COLUMNS = ("msg_id",) + TICK_FIELDS
 
@@ -122,16 +122,15 @@ def late_ticks(ticks_df: DataFrame, delay_seconds: int = 300, width_seconds: int
     the small table of slices, and a running maximum inside each slice, in
     arrival order, finishes the job.
 
-    The slice assignment is cut to the shared checkpoint folder (one job at
+    The slice assignment is written once to the shared folder (one job at
     call time): both uses of it must see the same slice bounds, and that
     also means the input is computed once. Pass only the columns needed
     (``msg_id``, ``log_time``, ``product_id``, ``time``, and ``by``).
     """
     keys = tuple(by)
     n = slices or int(ticks_df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    t = (ticks_df.repartitionByRange(int(n), *keys, "log_time", "msg_id")
-         .withColumn("_slice", F.spark_partition_id())
-         .checkpoint())
+    t = materialize(ticks_df.repartitionByRange(int(n), *keys, "log_time", "msg_id")
+                    .withColumn("_slice", F.spark_partition_id()), "arrival_slices")
     per_slice = t.groupBy(*keys, "_slice").agg(F.max("time").alias("_slice_max"))
     carried = per_slice.select(
         *keys, "_slice",

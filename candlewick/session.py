@@ -79,6 +79,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/candlewick/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder; read it back.
+
+    Cuts the lineage (the result no longer depends on its inputs, so it can
+    overwrite them, and two uses see the same rows) at the cost of a single
+    computation; an RDD checkpoint would compute the plan twice.
+    """
+    path = job_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it is small.
 

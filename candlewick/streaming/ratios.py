@@ -3,7 +3,8 @@
 ``CandleTable`` keeps the newest revision of every candle, partitioned by UTC
 date. Merging a batch of revisions rewrites only the dates the batch touches:
 the touched partitions are read, unioned with the batch, reduced to the newest
-revision per key, cut from their lineage with ``checkpoint()`` and written back
+revision per key, written once to the shared folder to cut their lineage, and
+written back
 with dynamic partition overwrite. A revision replaces a stored row only when
 its batch id is greater, so replaying a batch leaves the table unchanged.
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import candles as C
 from candlewick.operators import ratios as R
 from candlewick.sinks import revision_log
+from candlewick.session import materialize
 from candlewick.sources.paths import has_data
 
 TABLE_COLUMNS = ("product_id", "start_time", "end_time", "open", "low", "high", "close", "batch_id")
@@ -56,7 +58,7 @@ class CandleTable:
         stored = stored.where(F.col("candle_date").isin(dates))
         merged = C.latest_revision(stored.unionByName(incoming).select(*TABLE_COLUMNS)).withColumn(
             "candle_date", F.to_date(F.substring("start_time", 1, 10)))
-        merged = merged.checkpoint()
+        merged = materialize(merged, "candle_table_merge")
         (merged.repartition("candle_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("candle_date").parquet(self.path))
         return incoming.drop("candle_date")

@@ -25,7 +25,7 @@ TICK_FIELDS = (
 )
 # Fields converted to 64-bit integers.
 LONG_FIELDS = ("sequence", "trade_id")
-# Fields converted to doubles (the original job used 32-bit floats).
+# Fields converted to doubles (the legacy job used 32-bit floats).
 PRICE_FIELDS = (
     "price", "open_24h", "volume_24h", "low_24h", "high_24h", "volume_30d",
     "best_bid", "best_bid_size", "best_ask", "best_ask_size", "last_size",
@@ -74,7 +74,7 @@ def unwrap(value: Column) -> Column:
 
 
 def unwrap_legacy(value: Column) -> Column:
-    """Unwrap as the original streaming job did, for parity checks.
+    """Unwrap as the legacy streaming job did, for parity checks.
 
     Deletes every backslash, then one leading and one trailing double quote.
     Escaped characters lose their backslash, and an escaped quote inside a

@@ -193,7 +193,7 @@ def newest_rows(df: DataFrame, keys: tuple[str, ...], order: list[Column], n: in
 def latest_candles_raw(log: DataFrame, n: int = 3) -> DataFrame:
     """Each product's ``n`` newest stored rows, counting revisions as rows.
 
-    This is the original ratio job's read: newest by ``end_time`` (text in a
+    This is the legacy ratio job's read: newest by ``end_time`` (text in a
     fixed format, so it sorts like time), ties broken by newer batch.
     """
     rows = newest_rows(prices_as_double(log), ("product_id",),

@@ -35,7 +35,7 @@ def ohlc_candles_1h(spark: SparkSession, data_dir: str) -> DataFrame:
 def ohlc_candles_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles with prices rounded to 32-bit floats first.
 
-    Matches the values the original job stored, which typed prices as FLOAT.
+    Matches the values the legacy job stored, which typed prices as FLOAT.
     """
     t = wire_ticks(spark, data_dir).withColumn("price", F.col("price").cast("float"))
     return C.ohlc_candles(t, "1 minute")

@@ -25,7 +25,7 @@ def pair_ratio_snapshot(spark: SparkSession, data_dir: str, n: int = 3) -> DataF
 
 
 def pair_ratio_snapshot_raw(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """The snapshot over the newest raw stored rows, as the original job read them."""
+    """The snapshot over the newest raw stored rows, as the legacy job read them."""
     raw = C.prices_as_double(tables.candle_log(spark, data_dir))
     return R.pair_ratio_snapshot(raw, tables.product_pairs(spark, data_dir), n)
 

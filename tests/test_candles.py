@@ -84,3 +84,31 @@ def test_latest_revision_and_raw_rows(spark):
     live = C.live_candle_view(log, 1).collect()
     assert sorted((r.product_id, r.start_time) for r in live) == [("A", "2024-01-01 00:01:00"),
                                                                   ("B", "2024-01-01 00:00:00")]
+
+
+def test_conflation_matches_brute_force(spark):
+    from candlewick.operators import ticks as K
+
+    rnd = random.Random(21)
+    rows = []
+    for i in range(300):
+        seq = rnd.choice([None, 1, 2, 3, i])
+        rows.append((rnd.choice("XY"), at(0, rnd.randrange(0, 120) + rnd.choice([0.0, 0.5])), seq,
+                     float(i), float(i) + 0.5, float(i) + 1.0, float(i) * 0.01))
+    df = spark.createDataFrame(rows, "product_id string, time timestamp, sequence bigint, price double, "
+                                     "best_bid double, best_ask double, last_size double")
+    got = {(r.product_id, r.window_start): r for r in K.conflate(df, "5 seconds").collect()}
+    want = {}
+    for r in rows:
+        start = r[1].replace(microsecond=0, second=r[1].second - r[1].second % 5)
+        key = (r[0], start)
+        order = (r[1], -1 if r[2] is None else 0, r[2] or 0)
+        if key not in want or order >= want[key][0]:
+            want[key] = (order, r)
+    assert got.keys() == want.keys()
+    for key, (order, r) in want.items():
+        g = got[key]
+        # Distinct ticks tying on (time, sequence) may each be chosen.
+        ties = [x for x in rows if (x[0], x[1], x[2]) == (r[0], r[1], r[2])]
+        assert (g.time, g.sequence) == (r[1], r[2])
+        assert g.price in {x[3] for x in ties}

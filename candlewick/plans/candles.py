@@ -15,6 +15,7 @@ from candlewick.operators import candles as C
 from candlewick.operators import ticks as K
 from candlewick.session import job_dir
 from candlewick.sources import tables
+from candlewick.sources.paths import read_back
 
 
 def wire_ticks(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = K.CANDLE_FIELDS) -> DataFrame:
@@ -88,9 +89,13 @@ def write_partitioned_candles(candles: DataFrame, path: str) -> None:
           .partitionBy("candle_date", "product_id").parquet(path))
 
 
+STORED_CANDLE_SCHEMA = ("product_id string, start_time string, end_time string, open double, low double, "
+                        "high double, close double, batch_id bigint, candle_date date")
+
+
 def read_partitioned_candles(spark: SparkSession, path: str) -> DataFrame:
     cols = ("product_id", "start_time", "end_time", "open", "low", "high", "close", "batch_id", "candle_date")
-    return spark.read.parquet(path).select(*cols)
+    return read_back(spark, path, STORED_CANDLE_SCHEMA).select(*cols)
 
 
 def candle_partitioned_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,3 +13,13 @@ def has_data(spark: SparkSession, path: str) -> bool:
     if not fs.exists(p):
         return False
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
+def read_back(spark: SparkSession, path: str, schema: str):
+    """Stored rows under ``path`` with a declared schema; no rows if none were written.
+
+    Partition columns in ``schema`` come from the folder names.
+    """
+    if not has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.session import bounded_broadcast
+from candlewick.session import bounded_broadcast, materialize
 from candlewick.sources.tables import read_table
 
 WINDOW = 6  # template words that are matched at once
@@ -42,47 +42,61 @@ def template_word(word: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every window of every template: key, place, hash and slots.
+    """The hash of every window of every template: key, place, hash.
 
-    ``slots`` holds the replaced words at their places in the window and nulls
-    elsewhere; it is null for a text without any. A text with fewer words than
-    a window makes one shorter window.
+    A text with fewer words than a window makes one shorter window.
     """
-    words = texts.select(key, template_words("text").alias("words")).where(F.size("words") > 0)
-    words = words.select(
-        key, F.transform("words", lambda w: F.xxhash64(template_word(w))).alias("codes"),
-        F.when(F.exists("words", is_slot), F.transform("words", lambda w: F.when(is_slot(w), w))).alias("slots"))
+    codes = F.transform(template_words(F.col("text")), lambda w: F.xxhash64(template_word(w)))
+    texts = texts.select(key, codes.alias("codes"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("codes") - WINDOW, F.lit(0)))
+    hashes = F.transform(starts, lambda at: F.xxhash64(*(F.get("codes", at + k) for k in range(WINDOW))))
+    texts = texts.select(key, F.when(F.size("codes") > 0, hashes).alias("hashes"))
+    # A plain explode gets a filter on the array, which would compute the hashes a second time below it.
+    return texts.select(key, F.posexplode_outer("hashes").alias("place", "hash")).where("hash is not null")
 
-    def window(start: Column) -> Column:
-        code = F.xxhash64(*(F.get("codes", start + k) for k in range(WINDOW)))
-        return F.struct(code.alias("hash"), F.slice("slots", start + 1, WINDOW).alias("slots"))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size("codes") - WINDOW, F.lit(0)))
-    exploded = words.select(key, F.posexplode(F.transform(starts, window)).alias("place", "window"))
-    return exploded.select(key, "place", "window.hash", "window.slots")
+def window_slots(texts: DataFrame, windows: DataFrame, key: str) -> DataFrame:
+    """The replaced words of given windows (key, place), at their places and with nulls between."""
+    wanted = windows.groupBy(key).agg(F.collect_set("place").alias("places"))
+    words = texts.select(key, "text").join(wanted, key).select(key, "places", template_words(F.col("text")).alias("words"))
+    words = words.select(key, "places", F.transform("words", lambda w: F.when(is_slot(w), w)).alias("slots"))
+    cut = F.transform("places", lambda at: F.struct(at.alias("place"), F.slice("slots", at + 1, WINDOW).alias("slots")))
+    return words.select(key, F.explode(cut).alias("window")).select(key, "window.place", "window.slots")
+
+
+def benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """Windows of the items with enough ordinary words, their slots and the number of them in the item."""
+    benchmark = benchmark.where("item_id is not null")
+    windows = template_windows(benchmark, "item_id")
+    windows = windows.join(window_slots(benchmark, windows, "item_id").distinct(), ["item_id", "place"])
+    windows = windows.withColumn("n_slots", F.size(F.array_compact("slots"))).where(F.col("n_slots") <= WINDOW - LEAST_WORDS)
+    sizes = windows.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
+    return windows.join(sizes, "item_id").select(
+        "hash", "item_id", "n_windows", "n_slots", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Documents (doc_id, text) that hold an item of ``benchmark`` (item_id, text), and how much of it.
 
-    Item windows that are mostly slots are left out. One row per document and item: doc_id, item_id, ``share`` of the item's
-    windows found, and ``reworded`` where slot values differ. Null and empty
-    texts match nothing; repeated rows and items with equal text are matched
-    each; an empty table on either side gives no rows; other columns are not
-    read.
+    One row per document and item: doc_id, item_id, ``share`` of the item's
+    windows found, and ``reworded`` where slot values differ. Item windows
+    that are mostly slots are left out. Null and empty texts match nothing;
+    repeated rows and items with equal text are matched each; an empty table
+    on either side gives no rows; other columns are not read.
     """
-    items = template_windows(benchmark.where("item_id is not null"), "item_id")
-    filled = F.coalesce(F.size(F.array_compact("slots")), F.lit(0))
-    items = items.where(filled <= WINDOW - LEAST_WORDS)
-    items = items.join(items.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows")), "item_id")
-    items = items.select("hash", "item_id", "n_windows", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
-    found = template_windows(docs, "doc_id").join(bounded_broadcast(items), "hash")
-
-    # Slot values of each aligned match, and whether they map one to one.
-    filled_slots = F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"].isNotNull())
-    aligned = found.groupBy("doc_id", "item_id", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    items = materialize(benchmark_windows(benchmark), "benchmark-windows")
+    found = materialize(template_windows(docs, "doc_id").join(bounded_broadcast(items), "hash"), "template-matches")
+
+    slotted = found.where("n_slots > 0")
+    values = slotted.join(window_slots(docs, slotted, "doc_id"), ["doc_id", "place"])
+    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"].isNotNull())
+    keys = ["doc_id", "item_id", "n_windows", (F.col("place") - F.col("item_place")).alias("shift"), "item_place"]
+    matches = found.where("n_slots = 0").select(*keys, F.lit(None).alias("pairs")).unionByName(values.select(*keys, pairs.alias("pairs")))
+
+    # On one alignment, slot values must map one to one.
+    aligned = matches.groupBy("doc_id", "item_id", "n_windows", "shift").agg(
         F.collect_set("item_place").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(filled_slots))).alias("values"))
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("values"))
     one_to_one = ((F.size(F.array_distinct(F.col("values.item_slots"))) == F.size("values"))
                   & (F.size(F.array_distinct(F.col("values.slots"))) == F.size("values")))
     differs = F.exists("values", lambda v: v["item_slots"] != v["slots"])

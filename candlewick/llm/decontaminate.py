@@ -57,7 +57,8 @@ def template_windows(texts: DataFrame, key: str) -> DataFrame:
 
 def window_slots(texts: DataFrame, windows: DataFrame, key: str) -> DataFrame:
     """The replaced words of given windows (key, place), at their places and with nulls between."""
-    wanted = windows.groupBy(key).agg(F.collect_set("place").alias("places"))
+    # Written first, so that Spark knows its size and need not shuffle the texts for a few matches.
+    wanted = materialize(windows.groupBy(key).agg(F.collect_set("place").alias("places")), "slot-windows")
     words = texts.select(key, "text").join(wanted, key).select(key, "places", template_words(F.col("text")).alias("words"))
     words = words.select(key, "places", F.transform("words", lambda w: F.when(is_slot(w), w)).alias("slots"))
     cut = F.transform("places", lambda at: F.struct(at.alias("place"), F.slice("slots", at + 1, WINDOW).alias("slots")))

@@ -29,7 +29,7 @@ from candlewick.sources.tables import read_table
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.96 % of cases
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
-LATER_LEADERS = 16
+EARLY_TURNS, LATER_LEADERS = 3, 16
 SIMILAR = 0.8
 
 
@@ -97,15 +97,26 @@ def sign(docs: DataFrame) -> DataFrame:
 def propose(buckets: DataFrame, turn: int) -> DataFrame:
     """Pairs (leader, member) of buckets (band, doc, part) that hold more than one group.
 
-    The first turn compares all members with one leader, which settles most
-    buckets; later turns pick ``LATER_LEADERS`` others, so a small bucket is
-    compared in full.
+    The first ``EARLY_TURNS`` turns compare each document with one leader from
+    all its buckets, which settles most of them at little cost. Turns after the
+    first let up to ``LATER_LEADERS`` members speak for each
+    group, so a large group is not compared again, and turns after the early
+    ones compare them with as many leaders, so a small bucket is compared in
+    full.
     """
+    if turn:
+        speakers = [F.min(F.struct(F.xxhash64("doc", F.lit(-turn), F.lit(k)).alias("order"), "doc")) for k in range(LATER_LEADERS)]
+        speaking = buckets.groupBy("band", "part").agg(F.array(*speakers).alias("docs"))
+        buckets = speaking.select("band", "part", F.explode(F.array_distinct("docs.doc")).alias("doc"))
     picks = [F.min(F.struct(F.xxhash64("doc", F.lit(turn), F.lit(k)).alias("order"), F.col("doc").alias("leader"), F.col("part").alias("own")))
-             for k in range(LATER_LEADERS if turn else 1)]
+             for k in range(1 if turn < EARLY_TURNS else LATER_LEADERS)]
     leaders = buckets.groupBy("band").agg(F.array(*picks).alias("picks"), F.min("part").alias("low"), F.max("part").alias("high"))
-    leaders = leaders.where("low < high").select("band", F.explode(F.array_distinct("picks")).alias("pick"))
-    pairs = buckets.join(leaders.select("band", "pick.leader", "pick.own"), "band").where("part != own")
+    leaders = leaders.where("low < high").select("band", F.explode("picks").alias("pick"))
+    leaders = leaders.select("band", "pick.order", "pick.leader", "pick.own").distinct()
+    pairs = buckets.join(leaders, "band").where("part != own")
+    if turn < EARLY_TURNS:
+        first = pairs.groupBy("doc").agg(F.min(F.struct("order", "leader")).alias("first"))
+        return first.select("first.leader", F.col("doc").alias("member"))
     return pairs.select("leader", F.col("doc").alias("member")).distinct()
 
 
@@ -180,7 +191,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts, turn = materialize(texts, "dedup-candidates"), 0
     while True:
         found = materialize(verify(propose(buckets.join(parts, "doc"), turn), texts), "dedup-found")
-        if turn and found.isEmpty():
+        if turn >= EARLY_TURNS and found.isEmpty():
             break
         parts, turn = merge(parts, found), turn + 1
 

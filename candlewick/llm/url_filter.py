@@ -60,14 +60,15 @@ def gram_gains(labelled: DataFrame) -> DataFrame:
     sides = {"good": F.col("accepted"), "bad": ~F.col("accepted")}
     counts = materialize(grams(labelled, "accepted").groupBy("size", "gram").agg(
         *(F.count_if(side).alias(name) for name, side in sides.items())), "url-grams")
-    before = counts.sparkSession.createDataFrame([("", 1 / 128, 1 / 128)], "tail string, low_good double, low_bad double")
-    gains = []
+    before, gains = None, []
     for size in range(1, LONGEST + 1):
         own = counts.where(F.col("size") == size).withColumns(
-            {"context": F.expr("left(gram, size - 1)"), "tail": F.expr("right(gram, size - 1)") if size > 1 else F.lit("")})
+            {"context": F.expr("left(gram, size - 1)"), "tail": F.expr("right(gram, size - 1)")})
         totals = own.groupBy("context").agg(*(f(name).alias(f"{label}_{name}") for name in sides for label, f in
                                               (("all", F.sum), ("kinds", lambda c: F.count_if(F.col(c) > 0)))))
-        own = own.join(totals, "context").join(before, "tail")
+        own = own.join(totals, "context")
+        even = {"low_good": F.lit(1 / 128), "low_bad": F.lit(1 / 128)}
+        own = own.join(before, "tail") if before else own.withColumns(even)
         chance = {name: F.when(F.col(f"all_{name}") > 0, (F.col(name) + F.col(f"kinds_{name}") * F.col(f"low_{name}"))
                                / (F.col(f"all_{name}") + F.col(f"kinds_{name}"))).otherwise(F.col(f"low_{name}")) for name in sides}
         own = materialize(own.select("gram", (F.col("good") + F.col("bad")).alias("n"), "low_good", "low_bad",

@@ -17,20 +17,19 @@ def batch_path(log_path: str, batch_id: int) -> str:
     return f"{log_path}/batch_id={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, log_path: str, batch_id: int, files: int | None = None) -> None:
-    """Write one micro-batch's rows into the log folder of ``batch_id``."""
-    out = df.coalesce(files) if files else df
-    out.write.mode("overwrite").parquet(batch_path(log_path, batch_id))
+def write_batch(df: DataFrame, log_path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into the log folder of ``batch_id``.
 
+    Keeps the partitions of the streaming state. Merging them into fewer files
+    here would run the state update itself in as few tasks.
+    """
+    df.write.mode("overwrite").parquet(batch_path(log_path, batch_id))
 
-def append_sink(log_path: str, files: int | None = 1):
-    """A ``foreachBatch`` function appending each batch to ``log_path``.
 
-    One file per batch by default: update-mode batches are small (the keys a
-    batch touched), and few files keep the log cheap to list and read.
-    """
+def append_sink(log_path: str):
+    """A ``foreachBatch`` function appending each batch to ``log_path``."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, log_path, batch_id, files)
+        write_batch(df, log_path, batch_id)
     return sink
 
 

@@ -160,7 +160,7 @@ class PairRatioRefresher:
         pairs_t = self.table.spark.createDataFrame(affected, "base string, quote string, t_pair timestamp")
         stored = self.table.spark.read.parquet(self.table.path)
         ratios = recompute_ratios(stored, pairs_t, self.n, self.lookback_days)
-        revision_log.write_batch(ratios, self.ratio_log_path, batch_id, files=1)
+        revision_log.write_batch(ratios, self.ratio_log_path, batch_id)
 
 
 def ratio_history_from_log(spark: SparkSession, ratio_log_path: str) -> DataFrame:

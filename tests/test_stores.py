@@ -75,7 +75,7 @@ def test_split_replay_files_keep_arrival_order(spark, sf0001):
 
     path = tempfile.mkdtemp(prefix="split-") + "/r"
     msgs = spark.read.parquet(f"{sf0001}/wire_messages.parquet").select("msg_id", "log_time", "value")
-    replay.export_ordered(msgs, path, ("log_time", "msg_id"), slices=2, max_rows_per_file=100)
+    replay.export_ordered(msgs, path, ("log_time", "msg_id"), slices=2, rows_per_slice=100)
     files = replay.data_files(spark, path)
     assert len(files) > 2
     last = None

@@ -10,7 +10,7 @@ weighted Jaccard similarity.
 Bands of registers propose pairs, and the exact overlap of the two multisets
 decides. Pairs are not spelled out inside a band bucket: its members are
 compared with one leader, and buckets that still hold separate groups get
-another leader until a round finds no new link.
+other leaders until all members have met or a turn finds no new link.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.text_batches import Words, blocks, bound_arrow_batches, scramble, words_of
@@ -29,7 +29,7 @@ from candlewick.sources.tables import read_table
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.96 % of cases
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
-EARLY_TURNS, LATER_LEADERS = 3, 16
+EARLY_TURNS, LEADERS = 2, 16
 SIMILAR = 0.8
 
 
@@ -94,40 +94,51 @@ def sign(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(bands, "doc_id long, a long, b long, bands array<long>")
 
 
+def unsettled(buckets: DataFrame, least_docs: int = 2) -> DataFrame:
+    """Buckets (band, doc, part) that hold several groups and at least ``least_docs`` documents."""
+    mixed = buckets.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("docs"))
+    return buckets.join(mixed.where((F.col("low") < F.col("high")) & (F.col("docs") >= least_docs)).select("band"), "band")
+
+
+def first_rows(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """The ``n`` rows of each key that come first by ``order``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("order", "doc"))
+    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+
 def propose(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs (leader, member) of buckets (band, doc, part) that hold more than one group.
+    """Pairs of documents from different groups of a bucket: leader, leader_part, member, part.
 
     The first ``EARLY_TURNS`` turns compare each document with one leader from
-    all its buckets, which settles most of them at little cost. Turns after the
-    first let up to ``LATER_LEADERS`` members speak for each
-    group, so a large group is not compared again, and turns after the early
-    ones compare them with as many leaders, so a small bucket is compared in
-    full.
+    all its buckets, which settles most of them at little cost. In later turns
+    up to ``LEADERS`` members speak for each group of a bucket and meet as many
+    leaders, so a bucket of no more than ``LEADERS`` documents is compared in full.
     """
-    if turn:
-        speakers = [F.min(F.struct(F.xxhash64("doc", F.lit(-turn), F.lit(k)).alias("order"), "doc")) for k in range(LATER_LEADERS)]
-        speaking = buckets.groupBy("band", "part").agg(F.array(*speakers).alias("docs"))
-        buckets = speaking.select("band", "part", F.explode(F.array_distinct("docs.doc")).alias("doc"))
-    picks = [F.min(F.struct(F.xxhash64("doc", F.lit(turn), F.lit(k)).alias("order"), F.col("doc").alias("leader"), F.col("part").alias("own")))
-             for k in range(1 if turn < EARLY_TURNS else LATER_LEADERS)]
-    leaders = buckets.groupBy("band").agg(F.array(*picks).alias("picks"), F.min("part").alias("low"), F.max("part").alias("high"))
-    leaders = leaders.where("low < high").select("band", F.explode("picks").alias("pick"))
-    leaders = leaders.select("band", "pick.order", "pick.leader", "pick.own").distinct()
-    pairs = buckets.join(leaders, "band").where("part != own")
+    ordered = buckets.withColumn("order", F.xxhash64("doc", F.lit(turn)) if turn else F.col("part"))
     if turn < EARLY_TURNS:
-        first = pairs.groupBy("doc").agg(F.min(F.struct("order", "leader")).alias("first"))
-        return first.select("first.leader", F.col("doc").alias("member"))
-    return pairs.select("leader", F.col("doc").alias("member")).distinct()
+        leaders = ordered.groupBy("band").agg(F.min(F.struct("order", "doc", "part")).alias("pick"))
+        met = buckets.join(leaders, "band").where("part != pick.part").groupBy("doc", "part").agg(F.min("pick").alias("pick"))
+        return met.select(F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
+    speakers = first_rows(ordered, ["band", "part"], LEADERS)
+    leaders = first_rows(speakers, ["band"], LEADERS).select(
+        "band", F.col("order").alias("leader_order"), F.col("doc").alias("leader"), F.col("part").alias("leader_part"))
+    # A member that comes before a leader is a leader itself, so this keeps each pair once.
+    pairs = speakers.join(leaders, "band").where("part != leader_part and order > leader_order")
+    return pairs.select("leader", "leader_part", F.col("doc").alias("member"), "part").distinct()
 
 
 def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose shingle multisets overlap enough: smaller counts over larger counts."""
+    """Links (a, b) between the groups of pairs whose shingle multisets overlap enough.
+
+    The overlap is the sum of smaller counts over the sum of larger counts.
+    """
     shares = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_KEY).cast("int").alias("shares"))
     members = pairs.join(shares, "leader").select(
-        F.col("member").alias("doc"), "leader", F.pmod(F.xxhash64("member"), "shares").cast("int").alias("share"))
+        F.col("member").alias("doc"), "leader", F.pmod(F.xxhash64("member"), "shares").cast("int").alias("share"), "leader_part", "part")
     leaders = shares.select(F.col("leader").alias("doc"), "leader", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
-    wanted = leaders.unionByName(members).join(texts, "doc")
-    dealt = wanted.select("doc", "leader", "share", "text", (F.col("doc") != F.col("leader")).alias("follows"))
+    # Written first, so that Spark knows its size and need not shuffle all texts for a few pairs.
+    wanted = materialize(leaders.unionByName(members, allowMissingColumns=True), "dedup-wanted")
+    dealt = texts.join(wanted, "doc").withColumn("follows", F.col("doc") != F.col("leader"))
     dealt = dealt.repartition("leader", "share").sortWithinPartitions("leader", "share", "follows", "doc")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,28 +157,35 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 same = codes[at] == own if len(codes) else np.zeros(len(own), bool)
                 shared = np.minimum(counts[at[same]], n[same]).sum()
                 similar[i] = shared >= SIMILAR * (counts.sum() + n.sum() - shared) > 0
-            kept = block.select(["leader", "doc"]).filter(pa.array(similar))
+            kept = block.select(["leader_part", "part"]).filter(pa.array(similar))
             yield pa.RecordBatch.from_arrays(kept.columns, ["a", "b"])
 
     return dealt.mapInArrow(compare, "a long, b long")
 
 
-def merge(parts: DataFrame, links: DataFrame) -> DataFrame:
-    """Groups (doc, part) after joining those that links (a, b) between documents connect.
+def roots_of(links: DataFrame) -> DataFrame:
+    """The common root of all groups that links (a, b) connect: part, root.
 
-    Each round gives every linked group its smallest neighbour and keeps one
-    link between what remains apart, so the links shrink fast.
+    Each round moves every group to its smallest neighbour and keeps the links
+    between what remains apart. Group numbers are hashes, so long chains of
+    links shrink by a share each round and not by one link.
     """
-    while True:
-        ends = [parts.select(F.col("doc").alias(end), F.col("part").alias(f"{end}_part")) for end in "ab"]
-        apart = links.join(ends[0], "a").join(ends[1], "b").where("a_part != b_part")
-        apart = materialize(apart.select(F.col("a_part").alias("a"), F.col("b_part").alias("b")).distinct(), "dedup-links")
-        if apart.isEmpty():
-            return parts
-        both = apart.unionByName(apart.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("part"), F.least("a", "b").alias("next"))
-        parts = parts.join(parents, "part", "left").select("doc", F.coalesce("next", "part").alias("part"))
-        parts, links = materialize(parts, "dedup-parts"), apart
+    roots = None
+    while roots is None or not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        moves = materialize(both.groupBy(F.col("a").alias("part")).agg(F.min("b").alias("b"))
+                            .select("part", F.least("part", "b").alias("root")), "dedup-moves")
+        ends = [moves.select(F.col("part").alias(end), F.col("root").alias(f"{end}_root")) for end in "ab"]
+        apart = links.join(ends[0], "a").join(ends[1], "b").where("a_root != b_root")
+        links = materialize(apart.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct(), "dedup-links")
+        roots = moves if roots is None else moved(roots.withColumnRenamed("part", "first").withColumnRenamed("root", "part"), moves).select(
+            F.col("first").alias("part"), F.col("part").alias("root"))
+    return roots
+
+
+def moved(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows with their ``part`` replaced by its root, where it has one."""
+    return rows.join(roots, "part", "left").withColumn("part", F.coalesce("root", "part")).drop("root")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -183,21 +201,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = materialize(sign(docs), "dedup-signatures")
     firsts = materialize(signed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                          .select("a", "b", F.col("first.doc_id").alias("doc"), "first.bands"), "dedup-texts")
-    buckets = firsts.select("doc", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").count().where("count > 1").select("band")
-    buckets = materialize(buckets.join(shared, "band"), "dedup-buckets")
-    parts = materialize(buckets.select("doc", F.col("doc").alias("part")).distinct(), "dedup-parts")
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(parts.select("doc"), "doc")
-    texts, turn = materialize(texts, "dedup-candidates"), 0
-    while True:
-        found = materialize(verify(propose(buckets.join(parts, "doc"), turn), texts), "dedup-found")
-        if turn >= EARLY_TURNS and found.isEmpty():
+    buckets = materialize(unsettled(firsts.select("doc", F.xxhash64("doc").alias("part"), F.explode("bands").alias("band"))), "dedup-buckets")
+    parts = materialize(buckets.select("doc", "part").distinct(), "dedup-parts")
+    texts = materialize(docs.select(F.col("doc_id").alias("doc"), "text").join(parts.select("doc"), "doc"), "dedup-candidates")
+    turn = 0
+    while not buckets.isEmpty():
+        links = materialize(verify(materialize(propose(buckets, turn), "dedup-pairs"), texts), "dedup-found")
+        if not links.isEmpty():
+            roots = materialize(roots_of(links), "dedup-roots")
+            parts, buckets = materialize(moved(parts, roots), "dedup-parts"), moved(buckets, roots)
+        elif turn >= EARLY_TURNS:
             break
-        parts, turn = merge(parts, found), turn + 1
+        # Later turns compare small buckets in full, so only large ones go on.
+        buckets = materialize(unsettled(buckets, 2 if turn < EARLY_TURNS else LEADERS + 1), "dedup-buckets")
+        turn += 1
 
     copies = signed.join(firsts.select("a", "b", F.col("doc").alias("copy_of")), ["a", "b"]).select("doc_id", "copy_of")
-    parts = parts.select(F.col("doc").alias("copy_of"), "part")
-    return copies.join(parts, "copy_of", "left").select("doc_id", F.coalesce("part", "copy_of").alias("class_id"), "copy_of")
+    classes = parts.join(parts.groupBy("part").agg(F.min("doc").alias("class_id")), "part").select(F.col("doc").alias("copy_of"), "class_id")
+    return copies.join(classes, "copy_of", "left").select("doc_id", F.coalesce("class_id", "copy_of").alias("class_id"), "copy_of")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

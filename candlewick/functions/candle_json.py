@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.functions.json_text import parse_one
 from candlewick.operators.candles import CANDLE_COLUMNS
 
 CANDLE_MESSAGE_SCHEMA = T.StructType([
@@ -22,8 +23,6 @@ CANDLE_MESSAGE_SCHEMA = T.StructType([
     T.StructField("high", T.DoubleType()),
     T.StructField("close", T.DoubleType()),
 ])
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(CANDLE_MESSAGE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
 def candle_to_json(*cols: str) -> Column:
@@ -34,9 +33,7 @@ def candle_to_json(*cols: str) -> Column:
 
 def candle_from_json(text: Column) -> Column:
     """Parse a candle message; null for empty, invalid or non-object text."""
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    ok = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.when(ok, parsed.dropFields(_CORRUPT))
+    return parse_one(text, CANDLE_MESSAGE_SCHEMA)
 
 
 def parse_candle_messages(messages: DataFrame, text_col: str = "json") -> DataFrame:

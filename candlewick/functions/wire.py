@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.functions.json_text import parse_one
+
 # The 17 fields of a ticker message, in wire order.
 TICK_FIELDS = (
     "type", "sequence", "product_id", "price", "open_24h", "volume_24h",
@@ -31,12 +33,9 @@ PRICE_FIELDS = (
     "best_bid", "best_bid_size", "best_ask", "best_ask_size", "last_size",
 )
 TIME_FIELD = "time"
-CORRUPT_FIELD = "_corrupt_record"
-
-# Every field arrives as nullable text; conversion happens after parsing.
-RAW_TICK_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in TICK_FIELDS])
-_PARSE_SCHEMA = T.StructType(RAW_TICK_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
+# Casts also accept text such as "1.5d", or "12:00" as a time of today.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+DATED_TEXT = r"^\s*\d{4}-\d{2}-\d{2}"
 
 # Schema of a raw feed record (Kafka-like): what a replayed stream declares.
 WIRE_SCHEMA = T.StructType([
@@ -70,7 +69,7 @@ def unwrap(value: Column) -> Column:
     """
     text = wire_text(value)
     is_string = F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
-    return F.when(is_string, F.get_json_object(text, "$")).otherwise(text)
+    return F.when(is_string, parse_one(text, T.StringType(), last='"')).otherwise(text)
 
 
 def unwrap_legacy(value: Column) -> Column:
@@ -84,37 +83,29 @@ def unwrap_legacy(value: Column) -> Column:
     return F.regexp_replace(text, r'^"|"$', "")
 
 
-def parse_schema(fields: tuple[str, ...] = TICK_FIELDS) -> T.StructType:
-    """Text schema of the wanted fields, plus the malformed-record marker."""
-    return T.StructType([T.StructField(n, T.StringType()) for n in fields]
-                        + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
-
 def parse_raw(inner: Column, fields: tuple[str, ...] = TICK_FIELDS) -> Column:
     """Parse object text into a struct of the wanted fields as text.
 
     Fields not asked for are skipped by the parser without being
-    materialised. Malformed text yields a struct whose ``_corrupt_record``
-    is set; null or empty text yields null.
+    materialised. Text that is not exactly one JSON object yields null.
     """
-    schema = _PARSE_SCHEMA if tuple(fields) == TICK_FIELDS else parse_schema(tuple(fields))
-    return F.from_json(inner, schema, _PARSE_OPTIONS)
+    return parse_one(inner, T.StructType([T.StructField(n, T.StringType()) for n in fields]))
 
 
 def is_object(parsed: Column) -> Column:
     """True when the parsed text was a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+    return parsed.isNotNull()
 
 
 def typed_field(parsed: Column, name: str, price_type: str = "double") -> Column:
     """Convert one parsed field to its tick type; bad text becomes null."""
     raw = parsed[name]
     if name in LONG_FIELDS:
-        return raw.try_cast("bigint")
+        return F.when(raw.rlike(NUMBER_TEXT), raw.try_cast("bigint"))
     if name in PRICE_FIELDS:
-        return raw.try_cast(price_type)
+        return F.when(raw.rlike(NUMBER_TEXT), raw.try_cast(price_type))
     if name == TIME_FIELD:
-        return raw.try_cast("timestamp")
+        return F.when(raw.rlike(DATED_TEXT), raw.try_cast("timestamp"))
     return raw
 
 

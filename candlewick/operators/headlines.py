@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.functions.json_text import parse_one
+
 _S = T.StringType()
 ARTICLE_SCHEMA = T.StructType([
     T.StructField("source", T.StructType([T.StructField("id", _S), T.StructField("name", _S)])),
@@ -32,8 +34,8 @@ RESPONSE_SCHEMA = T.StructType([
 
 def parse_articles(responses: DataFrame) -> DataFrame:
     """``response_id``, ``fetched_at`` and the parsed ``articles`` array."""
-    parsed = F.from_json("body", RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
-    return responses.select("response_id", "fetched_at", parsed["articles"].alias("articles"))
+    parsed = responses.select("response_id", "fetched_at", parse_one(F.col("body"), RESPONSE_SCHEMA).alias("reply"))
+    return parsed.select("response_id", "fetched_at", F.when(F.col("reply.status") == "ok", F.col("reply.articles")).alias("articles"))
 
 
 def headline_rows(responses: DataFrame) -> DataFrame:

@@ -22,13 +22,14 @@ def top_headlines(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 # views under their names. Used by the tests as an independent statement of
 # what each job returns.
 
-# One row per article of every parseable response body.
+# One row per article of every parseable response body that is no error.
 HEADLINE_SCAN_SQL = """
 WITH a AS (
   SELECT response_id, timezone('UTC', fetched_at) AS fetched_at,
          CAST(unnest(generate_series(0, CAST(json_array_length(body, '$.articles') AS BIGINT) - 1)) AS INTEGER) AS pos, body
   FROM news_responses
   WHERE json_valid(body) AND json_type(body, '$.articles') = 'ARRAY'
+    AND json_extract_string(body, '$.status') = 'ok'
 )
 SELECT response_id, fetched_at, pos,
        json_extract_string(body, '$.articles[' || pos || '].source.id') AS source_id,

@@ -20,7 +20,8 @@ def test_first_ten_in_service_order(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [(1, t, 200, response(12)), (2, t, 200, response(3)), (3, t, 200, response(0)),
             (4, t, 429, json.dumps({"status": "error", "code": "rateLimited"})),
-            (5, t, 502, None), (6, t, 200, response(2)[:40])]
+            (5, t, 502, None), (6, t, 200, response(2)[:40]),
+            (7, t, 200, response(2) + " x"), (8, t, 200, response(2).replace('"ok"', '"error"'))]
     df = spark.createDataFrame(rows, "response_id bigint, fetched_at timestamp, http_status int, body string")
     top = H.top_headlines(df).collect()
     counts = {}

@@ -64,6 +64,31 @@ def test_rejects_give_rows_of_nulls(spark):
         assert all(rows[i][f] is None for f in wire.TICK_FIELDS), i
 
 
+def test_only_whole_json_decodes(spark):
+    # Deliberately malformed records, made up for the test.
+    text = tick_text(**BASE)
+    values = [text + " x", text + text, text + "]", "{'type': 'ticker'}", '{"type": "ticker", "price": NaN}',
+              json.dumps(text) + " x", json.dumps(text + " x")]
+    rows = decode_rows(spark, [v.encode() for v in values])
+    assert len(rows) == len(values)
+    assert all(r[f] is None for r in rows.values() for f in wire.TICK_FIELDS)
+    assert decode_rows(spark, [f" {text}\n".encode()])[0]["price"] == 100.5
+
+
+def test_only_plain_numbers_and_dated_times_convert(spark):
+    odd = [{**BASE, "time": "12:00"}, {**BASE, "price": "1.5d"}, {**BASE, "price": "1e2", "sequence": " 7"}]
+    rows = decode_rows(spark, [double_encoded(tick_text(**fields)) for fields in odd])
+    assert rows[0]["time"] is None and rows[0]["price"] == 100.5
+    assert rows[1]["price"] is None and rows[1]["sequence"] == 1
+    assert rows[2]["price"] == 100 and rows[2]["sequence"] == 7
+
+
+def test_legacy_unwrap_rejects_an_object_that_ends_early(spark):
+    early = tick_text(**{**BASE, "side": 'x"}'})
+    rows = decode_rows(spark, [double_encoded(early)], legacy=True)
+    assert all(rows[0][f] is None for f in wire.TICK_FIELDS)
+
+
 def test_quarantine_reasons(spark):
     good = double_encoded(tick_text(**BASE))
     no_time = double_encoded(tick_text(**{**BASE, "time": "soon"}))

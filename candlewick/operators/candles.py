@@ -202,8 +202,18 @@ def latest_candles_raw(log: DataFrame, n: int = 3) -> DataFrame:
                        "end_time", *PRICE_COLUMNS, "batch_id")
 
 
+def newest_revisions(log: DataFrame, n: int) -> DataFrame:
+    """All revisions of each product's ``n`` newest candles by start time.
+
+    Folding only these spares a shuffle of the whole log: the rank plans as a
+    per-product limit, so each task drops older candles before the exchange.
+    """
+    place = F.dense_rank().over(Window.partitionBy("product_id").orderBy(F.col("start_time").desc()))
+    return log.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+
 def live_candle_view(log: DataFrame, n: int = 36) -> DataFrame:
     """The live chart: each product's ``n`` latest candles by start time."""
-    latest = latest_revision(log)
+    latest = latest_revision(newest_revisions(log, n))
     rows = newest_rows(latest, ("product_id",), [F.col("start_time").desc()], n)
     return rows.select(*CANDLE_COLUMNS)

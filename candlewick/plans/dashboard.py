@@ -26,7 +26,7 @@ def _json(*cols) -> F.Column:
 
 
 def candle_panel(log: DataFrame, n: int = 36) -> DataFrame:
-    latest = C.latest_revision(log)
+    latest = C.latest_revision(C.newest_revisions(log, n))
     rows = C.newest_rows(latest, ("product_id",), [F.col("start_time").desc()], n)
     return rows.select(F.lit("candles").alias("panel"), F.col("product_id").alias("series"),
                        F.col("rn").cast("int").alias("rn"), F.col("start_time").alias("time"),

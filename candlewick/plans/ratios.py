@@ -20,7 +20,7 @@ def latest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_ratio_snapshot(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Per configured pair: base mean close over quote's, newest 3 candles each."""
-    latest = C.latest_revision(tables.candle_log(spark, data_dir))
+    latest = C.latest_revision(C.newest_revisions(tables.candle_log(spark, data_dir), n))
     return R.pair_ratio_snapshot(latest, tables.product_pairs(spark, data_dir), n)
 
 

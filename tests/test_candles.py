@@ -112,3 +112,12 @@ def test_conflation_matches_brute_force(spark):
         ties = [x for x in rows if (x[0], x[1], x[2]) == (r[0], r[1], r[2])]
         assert (g.time, g.sequence) == (r[1], r[2])
         assert g.price in {x[3] for x in ties}
+
+
+def test_newest_candles_are_cut_before_the_first_shuffle(spark):
+    rows = [("A-X", f"2026-01-01 00:0{m}:00", f"2026-01-01 00:0{m + 1}:00", *[float(m + b)] * 4, b) for m in range(6) for b in range(3)]
+    log = spark.createDataFrame(rows, "product_id string, start_time string, end_time string, open float, low float, high float, close float, batch_id long")
+    view = C.live_candle_view(log, 2)
+    assert {(r.start_time, r.close) for r in view.collect()} == {("2026-01-01 00:05:00", 7.0), ("2026-01-01 00:04:00", 6.0)}
+    plan = view._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit [product_id" in plan and "dense_rank" in plan

@@ -7,10 +7,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from candlewick.operators import ticks as K
 from candlewick.plans import candles as candle_jobs
 from candlewick.plans import feed as feed_jobs
 from candlewick.plans import ratios as ratio_jobs
 from candlewick.sinks import publish
+from helpers import double_encoded, tick_text, wire_frame
 
 
 def msg_ids(df):
@@ -87,3 +89,10 @@ def test_split_replay_files_keep_arrival_order(spark, sf0001):
         last = rows[-1]
         total += len(rows)
     assert total == msgs.count()
+
+
+def test_empty_product_id_survives_the_tick_table(spark, tmp_path):
+    text = tick_text(type="ticker", product_id="", price="1.5", time="2026-02-02T00:00:10Z")
+    feed_jobs.write_classified(K.classify(wire_frame(spark, [double_encoded(text)])), str(tmp_path / "table"))
+    stored = feed_jobs.read_tick_table(spark, str(tmp_path / "table" / "kind=tick")).collect()
+    assert [(r.product_id, r.price) for r in stored] == [("", 1.5)]

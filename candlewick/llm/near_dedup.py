@@ -8,8 +8,9 @@ weight; two documents agree in a register with a probability equal to their
 weighted Jaccard similarity.
 
 Bands of registers propose pairs, and the exact overlap of the two multisets
-decides. Pairs are not spelled out inside a band bucket: its members are
-compared with one leader, and buckets that still hold separate groups get
+decides. Pairs are not spelled out inside a band bucket: its members meet a few
+leaders, and two bits of each register tell which of them are worth comparing.
+Buckets that still hold separate groups are split by a second band, and get
 other leaders until all members have met or a turn finds no new link.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.text_batches import Words, blocks, bound_arrow_batches, scramble, words_of
@@ -29,8 +30,9 @@ from candlewick.sources.tables import read_table
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.96 % of cases
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
-EARLY_TURNS, LEADERS = 2, 16
+EARLY_TURNS, LEADERS, LATE_LEADERS = 2, 16, 64
 SIMILAR = 0.8
+PLAUSIBLE = 70  # registers whose bits agree; at a similarity of 0.8, fewer do in 0.01 % of cases
 
 
 def shingle_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,8 +75,23 @@ def signatures(words: Words) -> np.ndarray:
     return registers.reshape(-1, size)
 
 
+def sketches(registers: np.ndarray) -> np.ndarray:
+    """Two bits of each register, as two numbers for the first bits and two for the second."""
+    codes = scramble(registers.view(np.uint64))
+    bits = np.zeros((len(codes), 2, 128), np.uint8)
+    for k in range(2):
+        bits[:, k, :codes.shape[1]] = (codes >> np.uint64(k)) & np.uint64(1)
+    return np.packbits(bits, axis=2).reshape(len(codes), 32).view(np.int64)
+
+
+def agreement(a: Column, b: Column) -> Column:
+    """The number of registers whose bits agree in two sketches."""
+    apart = [a[k].bitwiseXOR(b[k]).bitwiseOR(a[k + 2].bitwiseXOR(b[k + 2])) for k in range(2)]
+    return F.lit(BANDS * BAND_ROWS) - F.bit_count(apart[0]) - F.bit_count(apart[1])
+
+
 def sign(docs: DataFrame) -> DataFrame:
-    """For each document, a 128-bit hash of its text (of its id if it has no word) and the keys of its bands."""
+    """For each document, a 128-bit hash of its text (of its id if it has no word), the keys of its bands and its sketch."""
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found = signatures(words_of(block.column("text")))
@@ -85,13 +102,14 @@ def sign(docs: DataFrame) -> DataFrame:
             some = np.isfinite(found[:, 0])
             bounds = pa.array(np.concatenate(([0], np.cumsum(some * BANDS))), pa.int32())
             lists = pa.ListArray.from_arrays(bounds, pa.array(keys[some].view(np.int64).ravel()))
+            fours = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * 4, pa.int32()), pa.array(sketches(found).ravel()))
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(name) for name in ("doc_id", "a", "b")), lists], ["doc_id", "a", "b", "bands"])
+                [*(block.column(name) for name in ("doc_id", "a", "b")), lists, fours], ["doc_id", "a", "b", "bands", "sketch"])
 
     worded = F.col("text").rlike(r"\S")
     keyed = docs.select("doc_id", "text", *(
         F.when(worded, F.xxhash64(F.lit(k), "text")).otherwise(F.xxhash64(F.lit(k), "doc_id")).alias(name) for k, name in enumerate("ab")))
-    return keyed.mapInArrow(bands, "doc_id long, a long, b long, bands array<long>")
+    return keyed.mapInArrow(bands, "doc_id long, a long, b long, bands array<long>, sketch array<long>")
 
 
 def unsettled(buckets: DataFrame, least_docs: int = 2) -> DataFrame:
@@ -106,25 +124,38 @@ def first_rows(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
     return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
 
 
-def propose(buckets: DataFrame, turn: int) -> DataFrame:
+def narrowed(buckets: DataFrame) -> DataFrame:
+    """Buckets of documents that share two of the given buckets: at most 190 for each document."""
+    other = buckets.select("doc", F.col("band").alias("other"))
+    return buckets.join(other, "doc").where("band < other").select(F.xxhash64("band", "other").alias("band"), "doc", "part")
+
+
+def propose(buckets: DataFrame, sketched: DataFrame, turn: int) -> DataFrame:
     """Pairs of documents from different groups of a bucket: leader, leader_part, member, part.
 
-    The first ``EARLY_TURNS`` turns compare each document with one leader from
-    all its buckets, which settles most of them at little cost. In later turns
-    up to ``LEADERS`` members speak for each group of a bucket and meet as many
-    leaders, so a bucket of no more than ``LEADERS`` documents is compared in full.
+    Each turn compares a document with one leader from all its buckets, at first
+    any and then the most similar by sketch, which settles most of them at little
+    cost. From the second turn on up to ``LEADERS`` members speak for each group
+    of a bucket and meet as many leaders, later ``LATE_LEADERS``. The turn after the early ones compares
+    all pairs that may be similar, so buckets of no more than ``LEADERS``
+    documents are then done.
     """
-    ordered = buckets.withColumn("order", F.xxhash64("doc", F.lit(turn)) if turn else F.col("part"))
-    if turn < EARLY_TURNS:
-        leaders = ordered.groupBy("band").agg(F.min(F.struct("order", "doc", "part")).alias("pick"))
+    if turn == 0:
+        leaders = buckets.groupBy("band").agg(F.min(F.struct("part", "doc")).alias("pick"))
         met = buckets.join(leaders, "band").where("part != pick.part").groupBy("doc", "part").agg(F.min("pick").alias("pick"))
-        return met.select(F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
-    speakers = first_rows(ordered, ["band", "part"], LEADERS)
-    leaders = first_rows(speakers, ["band"], LEADERS).select(
-        "band", F.col("order").alias("leader_order"), F.col("doc").alias("leader"), F.col("part").alias("leader_part"))
-    # A member that comes before a leader is a leader itself, so this keeps each pair once.
-    pairs = speakers.join(leaders, "band").where("part != leader_part and order > leader_order")
-    return pairs.select("leader", "leader_part", F.col("doc").alias("member"), "part").distinct()
+    else:
+        ordered = buckets.withColumn("order", F.xxhash64("doc", F.lit(turn)))
+        speakers = first_rows(ordered, ["band", "part"], LEADERS).join(sketched, "doc")
+        leaders = first_rows(speakers, ["band"], LEADERS if turn <= EARLY_TURNS else LATE_LEADERS).select(
+            "band", "order", F.struct("part", "doc").alias("pick"), "sketch").alias("leader")
+        # A member that comes before a leader is a leader itself, so this keeps each pair once.
+        met = speakers.alias("member").join(leaders, "band").where("part != pick.part and member.order > leader.order").select(
+            "doc", "part", "pick", agreement(F.col("member.sketch"), F.col("leader.sketch")).alias("same")).where(F.col("same") >= PLAUSIBLE)
+        if turn == EARLY_TURNS:
+            met = met.select("doc", "part", "pick").distinct()
+        else:
+            met = met.groupBy("doc", "part").agg(F.max(F.struct("same", "pick")).alias("best")).select("doc", "part", "best.pick")
+    return met.select(F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
 
 
 def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -199,21 +230,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     bound_arrow_batches(docs.sparkSession)
     signed = materialize(sign(docs), "dedup-signatures")
-    firsts = materialize(signed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-                         .select("a", "b", F.col("first.doc_id").alias("doc"), "first.bands"), "dedup-texts")
+    firsts = materialize(signed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
+                         .select("a", "b", F.col("first.doc_id").alias("doc"), "first.bands", "first.sketch"), "dedup-texts")
     buckets = materialize(unsettled(firsts.select("doc", F.xxhash64("doc").alias("part"), F.explode("bands").alias("band"))), "dedup-buckets")
     parts = materialize(buckets.select("doc", "part").distinct(), "dedup-parts")
     texts = materialize(docs.select(F.col("doc_id").alias("doc"), "text").join(parts.select("doc"), "doc"), "dedup-candidates")
+    sketched = materialize(firsts.select("doc", "sketch").join(parts.select("doc"), "doc"), "dedup-sketches")
     turn = 0
     while not buckets.isEmpty():
-        links = materialize(verify(materialize(propose(buckets, turn), "dedup-pairs"), texts), "dedup-found")
+        links = materialize(verify(materialize(propose(buckets, sketched, turn), "dedup-pairs"), texts), "dedup-found")
         if not links.isEmpty():
             roots = materialize(roots_of(links), "dedup-roots")
             parts, buckets = materialize(moved(parts, roots), "dedup-parts"), moved(buckets, roots)
-        elif turn >= EARLY_TURNS:
+        elif turn > EARLY_TURNS:
             break
-        # Later turns compare small buckets in full, so only large ones go on.
-        buckets = materialize(unsettled(buckets, 2 if turn < EARLY_TURNS else LEADERS + 1), "dedup-buckets")
+        # Small buckets have been compared in full after the early turns, so only large ones go on.
+        buckets = unsettled(buckets, 2 if turn < EARLY_TURNS else LEADERS + 1)
+        if turn == EARLY_TURNS:
+            buckets = unsettled(narrowed(materialize(buckets, "dedup-large")))
+        buckets = materialize(buckets, "dedup-buckets")
         turn += 1
 
     copies = signed.join(firsts.select("a", "b", F.col("doc").alias("copy_of")), ["a", "b"]).select("doc_id", "copy_of")

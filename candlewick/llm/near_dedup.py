@@ -30,7 +30,7 @@ from candlewick.sources.tables import read_table
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.96 % of cases
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
-EARLY_TURNS, LEADERS, LATE_LEADERS = 2, 16, 64
+EARLY_TURNS, LEADERS = 2, 16
 SIMILAR = 0.8
 PLAUSIBLE = 70  # registers whose bits agree; at a similarity of 0.8, fewer do in 0.01 % of cases
 
@@ -133,12 +133,12 @@ def narrowed(buckets: DataFrame) -> DataFrame:
 def propose(buckets: DataFrame, sketched: DataFrame, turn: int) -> DataFrame:
     """Pairs of documents from different groups of a bucket: leader, leader_part, member, part.
 
-    Each turn compares a document with one leader from all its buckets, at first
-    any and then the most similar by sketch, which settles most of them at little
-    cost. From the second turn on up to ``LEADERS`` members speak for each group
-    of a bucket and meet as many leaders, later ``LATE_LEADERS``. The turn after the early ones compares
-    all pairs that may be similar, so buckets of no more than ``LEADERS``
-    documents are then done.
+    The first ``EARLY_TURNS`` turns compare each document with one leader from
+    all its buckets, at first any and then the most similar by sketch, which
+    settles most of them at little cost. From the second turn on up to
+    ``LEADERS`` members speak for each group of a bucket and meet as many
+    leaders. Later turns compare all that may be similar, so a bucket of no
+    more than ``LEADERS`` documents is compared in full.
     """
     if turn == 0:
         leaders = buckets.groupBy("band").agg(F.min(F.struct("part", "doc")).alias("pick"))
@@ -146,15 +146,14 @@ def propose(buckets: DataFrame, sketched: DataFrame, turn: int) -> DataFrame:
     else:
         ordered = buckets.withColumn("order", F.xxhash64("doc", F.lit(turn)))
         speakers = first_rows(ordered, ["band", "part"], LEADERS).join(sketched, "doc")
-        leaders = first_rows(speakers, ["band"], LEADERS if turn <= EARLY_TURNS else LATE_LEADERS).select(
-            "band", "order", F.struct("part", "doc").alias("pick"), "sketch").alias("leader")
+        leaders = first_rows(speakers, ["band"], LEADERS).select("band", "order", F.struct("part", "doc").alias("pick"), "sketch").alias("leader")
         # A member that comes before a leader is a leader itself, so this keeps each pair once.
         met = speakers.alias("member").join(leaders, "band").where("part != pick.part and member.order > leader.order").select(
             "doc", "part", "pick", agreement(F.col("member.sketch"), F.col("leader.sketch")).alias("same")).where(F.col("same") >= PLAUSIBLE)
-        if turn == EARLY_TURNS:
-            met = met.select("doc", "part", "pick").distinct()
-        else:
+        if turn < EARLY_TURNS:
             met = met.groupBy("doc", "part").agg(F.max(F.struct("same", "pick")).alias("best")).select("doc", "part", "best.pick")
+        else:
+            met = met.select("doc", "part", "pick").distinct()
     return met.select(F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
 
 
@@ -244,7 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             parts, buckets = materialize(moved(parts, roots), "dedup-parts"), moved(buckets, roots)
         elif turn > EARLY_TURNS:
             break
-        # Small buckets have been compared in full after the early turns, so only large ones go on.
+        # Later turns compare small buckets in full, so only large ones go on.
         buckets = unsettled(buckets, 2 if turn < EARLY_TURNS else LEADERS + 1)
         if turn == EARLY_TURNS:
             buckets = unsettled(narrowed(materialize(buckets, "dedup-large")))

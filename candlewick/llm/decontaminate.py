@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders.
 Windows of the template are joined by hash with those of the benchmark items.
 Matches that lie on one alignment must also agree in their slots: the same
-value in the item stands for the same value in the document, and the reverse.
+value in the item stands for the same value in the document. New values may
+coincide where the item's differ.
 A document that covers enough of an item's windows holds that item.
 """
 
@@ -94,14 +95,13 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: flo
     keys = ["doc_id", "item_id", "n_windows", (F.col("place") - F.col("item_place")).alias("shift"), "item_place"]
     matches = found.where("n_slots = 0").select(*keys, F.lit(None).alias("pairs")).unionByName(values.select(*keys, pairs.alias("pairs")))
 
-    # On one alignment, slot values must map one to one.
+    # On one alignment, each value of the item must stand for one value of the document.
     aligned = matches.groupBy("doc_id", "item_id", "n_windows", "shift").agg(
         F.collect_set("item_place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("values"))
-    one_to_one = ((F.size(F.array_distinct(F.col("values.item_slots"))) == F.size("values"))
-                  & (F.size(F.array_distinct(F.col("values.slots"))) == F.size("values")))
+    consistent = F.size(F.array_distinct(F.col("values.item_slots"))) == F.size("values")
     differs = F.exists("values", lambda v: v["item_slots"] != v["slots"])
-    matched = aligned.where(one_to_one).groupBy("doc_id", "item_id", "n_windows").agg(
+    matched = aligned.where(consistent).groupBy("doc_id", "item_id", "n_windows").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
         F.max(differs).alias("reworded"))
     share = F.col("n_found") / F.col("n_windows")

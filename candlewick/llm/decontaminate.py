@@ -10,6 +10,8 @@ A document that covers enough of an item's windows holds that item.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from candlewick.session import bounded_broadcast, materialize
 from candlewick.sources.tables import read_table
 
 WINDOW = 6  # template words that are matched at once
-LEAST_WORDS = 3  # ordinary words that a benchmark window needs, so slots alone don't match
+LEAST_WORDS = 3  # ordinary words that a benchmark window needs to match with other slot values
 NAME_MARK = "\u0002"
 # Written units that follow a quantity.
 UNITS = ("mm", "cm", "km", "kg", "mg", "lb", "lbs", "oz", "ml", "litres", "liters", "metres", "meters", "miles", "feet",
@@ -42,18 +44,24 @@ def template_word(word: Column) -> Column:
     return F.when(word < "0", "<name>").when(word < ":", "<number>").when(word.isin(*UNITS), "<unit>").otherwise(word)
 
 
-def template_windows(texts: DataFrame, key: str) -> DataFrame:
+def template_windows(texts: DataFrame, key: str, shorter: Iterable[int] = ()) -> DataFrame:
     """The hash of every window of every template: key, place, hash.
 
-    A text with fewer words than a window makes one shorter window.
+    A text with fewer words than a window makes one shorter window. Windows of
+    the ``shorter`` numbers of words are added for every text.
     """
     codes = F.transform(template_words(F.col("text")), lambda w: F.xxhash64(template_word(w)))
     texts = texts.select(key, codes.alias("codes"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("codes") - WINDOW, F.lit(0)))
-    hashes = F.transform(starts, lambda at: F.xxhash64(*(F.get("codes", at + k) for k in range(WINDOW))))
-    texts = texts.select(key, F.when(F.size("codes") > 0, hashes).alias("hashes"))
+
+    def hashes(size: int, starts: Column) -> Column:
+        return F.transform(starts, lambda at: F.struct(at.alias("place"), F.xxhash64(*(F.get("codes", at + k) for k in range(size))).alias("hash")))
+
+    places = F.sequence(F.lit(0), F.size("codes"))
+    windows = [hashes(WINDOW, F.sequence(F.lit(0), F.greatest(F.size("codes") - WINDOW, F.lit(0))))]
+    windows += [hashes(size, F.slice(places, 1, F.greatest(F.size("codes") - size + 1, F.lit(0)))) for size in shorter]
+    texts = texts.select(key, F.when(F.size("codes") > 0, F.concat(*windows)).alias("windows"))
     # A plain explode gets a filter on the array, which would compute the hashes a second time below it.
-    return texts.select(key, F.posexplode_outer("hashes").alias("place", "hash")).where("hash is not null")
+    return texts.select(key, F.explode_outer("windows").alias("window")).select(key, "window.place", "window.hash").where("hash is not null")
 
 
 def window_slots(texts: DataFrame, windows: DataFrame, key: str) -> DataFrame:
@@ -67,14 +75,18 @@ def window_slots(texts: DataFrame, windows: DataFrame, key: str) -> DataFrame:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of the items with enough ordinary words, their slots and the number of them in the item."""
+    """Windows of the items with enough ordinary words, their slots and the number of them in the item.
+
+    An item of fewer words than a window makes one window if no more than half
+    of it is slots; with few ordinary words it is ``literal``.
+    """
     benchmark = benchmark.where("item_id is not null")
     windows = template_windows(benchmark, "item_id")
     windows = windows.join(window_slots(benchmark, windows, "item_id").distinct(), ["item_id", "place"])
-    windows = windows.withColumn("n_slots", F.size(F.array_compact("slots"))).where(F.col("n_slots") <= WINDOW - LEAST_WORDS)
+    windows = windows.withColumn("n_slots", F.size(F.array_compact("slots"))).where(F.col("n_slots") * 2 <= F.size("slots"))
     sizes = windows.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
     return windows.join(sizes, "item_id").select(
-        "hash", "item_id", "n_windows", "n_slots", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+        "hash", "item_id", "n_windows", "n_slots", (F.size("slots") - F.col("n_slots") < LEAST_WORDS).alias("literal"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
@@ -82,26 +94,28 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: flo
 
     One row per document and item: doc_id, item_id, ``share`` of the item's
     windows found, and ``reworded`` where slot values differ. Item windows
-    that are mostly slots are left out. Null and empty texts match nothing;
+    that are mostly slots are left out, and items with fewer than three
+    ordinary words only match word for word. Null and empty texts match nothing;
     repeated rows and items with equal text are matched each; an empty table
     on either side gives no rows; other columns are not read.
     """
     items = materialize(benchmark_windows(benchmark), "benchmark-windows")
-    found = materialize(template_windows(docs, "doc_id").join(bounded_broadcast(items), "hash"), "template-matches")
+    shorter = [row[0] for row in items.select(F.size("item_slots")).distinct().collect() if row[0] < WINDOW]
+    found = materialize(template_windows(docs, "doc_id", shorter).join(bounded_broadcast(items), "hash"), "template-matches")
 
     slotted = found.where("n_slots > 0")
     values = slotted.join(window_slots(docs, slotted, "doc_id"), ["doc_id", "place"])
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"].isNotNull())
-    keys = ["doc_id", "item_id", "n_windows", (F.col("place") - F.col("item_place")).alias("shift"), "item_place"]
+    keys = ["doc_id", "item_id", "n_windows", "literal", (F.col("place") - F.col("item_place")).alias("shift"), "item_place"]
     matches = found.where("n_slots = 0").select(*keys, F.lit(None).alias("pairs")).unionByName(values.select(*keys, pairs.alias("pairs")))
 
     # On one alignment, each value of the item must stand for one value of the document.
-    aligned = matches.groupBy("doc_id", "item_id", "n_windows", "shift").agg(
+    aligned = matches.groupBy("doc_id", "item_id", "n_windows", "literal", "shift").agg(
         F.collect_set("item_place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("values"))
     consistent = F.size(F.array_distinct(F.col("values.item_slots"))) == F.size("values")
     differs = F.exists("values", lambda v: v["item_slots"] != v["slots"])
-    matched = aligned.where(consistent).groupBy("doc_id", "item_id", "n_windows").agg(
+    matched = aligned.where(consistent & ~(F.col("literal") & differs)).groupBy("doc_id", "item_id", "n_windows").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
         F.max(differs).alias("reworded"))
     share = F.col("n_found") / F.col("n_windows")

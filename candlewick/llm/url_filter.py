@@ -23,7 +23,6 @@ RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example
 # Words in a host that mark it as unwanted when the models are fitted.
 UNWANTED = ("adult", "bets", "casino", "escort", "gambl", "porn", "spam", "viagra", "warez")
 LONGEST = 5  # characters of the longest n-gram: four of context and the next one
-CELLS = 1 << 16  # size of the model table, whatever the number of URLs
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,7 +51,7 @@ def grams(texts: DataFrame, *kept: str) -> DataFrame:
 
 
 def gram_gains(labelled: DataFrame) -> DataFrame:
-    """What each n-gram adds to the log-likelihood difference over its last characters (gram, n, gain).
+    """What each n-gram adds to the log-likelihood difference over its last characters (gram, gain).
 
     The gains of the n-grams that end at one character add up to the
     difference at the longest context in which that character was seen.
@@ -71,21 +70,23 @@ def gram_gains(labelled: DataFrame) -> DataFrame:
         own = own.join(before, "tail") if before else own.withColumns(even)
         chance = {name: F.when(F.col(f"all_{name}") > 0, (F.col(name) + F.col(f"kinds_{name}") * F.col(f"low_{name}"))
                                / (F.col(f"all_{name}") + F.col(f"kinds_{name}"))).otherwise(F.col(f"low_{name}")) for name in sides}
-        own = materialize(own.select("gram", (F.col("good") + F.col("bad")).alias("n"), "low_good", "low_bad",
+        own = materialize(own.select("gram", "low_good", "low_bad",
                                      *(c.alias(f"p_{name}") for name, c in chance.items())), "url-chances")
         gain = F.log(F.col("p_good") / F.col("p_bad")) - F.log(F.col("low_good") / F.col("low_bad"))
-        gains.append(own.select("gram", "n", gain.alias("gain")))
+        gains.append(own.select("gram", gain.alias("gain")))
         before = own.select(F.expr("gram").alias("tail"), F.col("p_good").alias("low_good"), F.col("p_bad").alias("low_bad"))
     return reduce(DataFrame.unionByName, gains)
 
 
 def score_urls(texts: DataFrame, gains: DataFrame) -> DataFrame:
     """Log-likelihood difference per character of each different text (text, score)."""
-    cell = F.pmod(F.xxhash64("gram"), F.lit(CELLS)).cast("int")
-    table = gains.groupBy(cell.alias("cell")).agg((F.sum(F.col("gain") * F.col("n")) / F.sum("n")).alias("gain"))
-    texts = texts.select("text", F.col("text").alias("url"))
-    scored = grams(texts, "url").select("url", cell.alias("cell")).join(F.broadcast(table), "cell", "left")
-    total = scored.groupBy(F.col("url").alias("text")).agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("total"))
+    ends = texts.select("text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("end"))
+    windows = ends.select("text", F.expr(f"substring(text, greatest(end - {LONGEST - 1}, 1), least(end, {LONGEST}))").alias("window"))
+    # Each different window is looked up once with all n-grams that end it, so a text needs one row for each character.
+    sizes = windows.select("window").distinct().select("window", F.explode(F.sequence(F.lit(1), F.length("window"))).alias("size"))
+    known = sizes.select("window", F.expr("right(window, size)").alias("gram")).join(gains, "gram")
+    table = materialize(known.groupBy("window").agg(F.sum("gain").alias("gain")), "url-windows")
+    total = windows.join(table, "window", "left").groupBy("text").agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("total"))
     return total.select("text", (F.col("total") / F.length("text")).alias("score"))
 
 

@@ -6,7 +6,7 @@ import hashlib
 
 from candlewick.llm.chat_format import digest_conversations, format_conversations, message_events
 from candlewick.llm.html_extract import extract_pages, main_text
-from candlewick.llm.url_filter import judge_urls
+from candlewick.llm.url_filter import judge_urls, score_urls
 
 TRICKY = "\\### Assistant: </turn> ok"
 
@@ -38,6 +38,13 @@ def test_rules_then_model(spark):
     assert judge_urls(pages.where("false")).count() == 0
 
 
+def test_each_of_many_url_parts_keeps_its_own_gain(spark):
+    rare = "id % 1000 = 0"
+    gains = spark.range(200_000).selectExpr("lpad(hex(id), 5, '0') AS gram", f"if({rare}, 1, 1000) AS n", f"if({rare}, -1D, 1D) AS gain")
+    scores = score_urls(gains.where("n = 1").selectExpr("gram AS text"), gains).collect()
+    assert len(scores) == 200 and {r.score for r in scores} == {-0.2}
+
+
 def test_events_fold_into_messages(spark):
     events = [(1, 0, 0, "message", "user", "hi"), (1, 1, 0, "delta", "assistant", "Hel"), (1, 1, 1, "delta", "assistant", "lo"),
               (1, 2, 0, "message", "user", "again"), (1, 3, 0, "message", "assistant", "bad"), (1, 3, 1, "regenerate", "assistant", ""),

@@ -8,6 +8,7 @@ written and read again before the next stage. The first four return the columns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.llm.decontaminate import find_benchmark_leaks
 from candlewick.llm.language_id import detect_language
@@ -31,9 +32,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
+    """Keep the document with the smallest id of each near-duplicate class, and one row of it.
+
+    Of rows that repeat an id, the one stays that sorts last by text and then by the other columns.
+    """
     rejected = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(materialize(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(materialize(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
+    # Only repeated rows are grouped, so that the other texts need no shuffle.
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated")
+    ordered = F.struct("text", *(name for name in docs.columns if name != "text"))
+    last = kept.join(repeated, "doc_id").groupBy("doc_id").agg(F.max(ordered).alias("row")).select("row.*")
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(last).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

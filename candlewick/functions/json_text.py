@@ -15,9 +15,14 @@ def parse_one(text: Column, schema: T.DataType, last: str = "}") -> Column:
 
     Spark's parser stops after the first value and ignores what follows. Here
     the text is read as the only element of an array, so trailing text breaks
-    the parse. ``last`` is the character that ends the wanted kind of value.
+    the parse. Only a text with a ``]`` could end that array early; it must also
+    parse as the only field of an object, which a ``]`` cannot end. ``last`` is the
+    character that ends the wanted kind of value.
     """
-    whole = F.when(F.rtrim(text, F.lit(_SPACE)).endswith(last), F.concat(F.lit("["), text, F.lit("]")))
+    field = T.StructType([T.StructField("v", schema)])
+    as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), field, _STRICT)["v"].isNotNull()
+    complete = F.rtrim(text, F.lit(_SPACE)).endswith(last) & F.when(text.contains("]"), as_field).otherwise(True)
+    whole = F.when(complete, F.concat(F.lit("["), text, F.lit("]")))
     parsed = F.from_json(whole, T.ArrayType(schema), _STRICT)
     # The lambda names the parsed array, so it is not computed once per use.
     return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)

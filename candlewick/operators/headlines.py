@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.json_text import parse_one
+from candlewick.functions.wire import DATED_TEXT
 
 _S = T.StringType()
 ARTICLE_SCHEMA = T.StructType([
@@ -35,7 +36,7 @@ RESPONSE_SCHEMA = T.StructType([
 def parse_articles(responses: DataFrame) -> DataFrame:
     """``response_id``, ``fetched_at`` and the parsed ``articles`` array."""
     parsed = responses.select("response_id", "fetched_at", parse_one(F.col("body"), RESPONSE_SCHEMA).alias("reply"))
-    return parsed.select("response_id", "fetched_at", F.when(F.col("reply.status") == "ok", F.col("reply.articles")).alias("articles"))
+    return parsed.select("response_id", "fetched_at", F.when(~F.col("reply.status").eqNullSafe("error"), F.col("reply.articles")).alias("articles"))
 
 
 def headline_rows(responses: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def headline_rows(responses: DataFrame) -> DataFrame:
         F.col("a.source.id").alias("source_id"), F.col("a.source.name").alias("source_name"),
         F.col("a.author").alias("author"), F.col("a.title").alias("title"),
         F.col("a.description").alias("description"), F.col("a.url").alias("url"),
-        F.col("a.publishedAt").try_cast("timestamp").alias("published_at"),
+        F.when(F.col("a.publishedAt").rlike(DATED_TEXT), F.col("a.publishedAt").try_cast("timestamp")).alias("published_at"),
         F.col("a.content").alias("content"),
     )
 

@@ -86,22 +86,24 @@ def pair_ratio_snapshot(candles: DataFrame, pairs: DataFrame, n: int = 3) -> Dat
     )
 
 
-def trailing_means(candles: DataFrame, n: int = 3) -> DataFrame:
+def trailing_means(candles: DataFrame, n: int = 3, changed: str | None = None) -> DataFrame:
     """Each candle's trailing mean close over itself and the ``n - 1`` before.
 
     ``candles`` has ``product_id``, a timestamp ``end_ts`` and ``close``. The
     frame counts rows, not time, so gaps do not shrink it; ``has_mean`` is
-    false until ``n - 1`` candles precede.
+    false until ``n - 1`` candles precede. A flag column named by ``changed``
+    becomes true for means over a changed candle.
     """
     w = Window.partitionBy("product_id").orderBy("end_ts").rowsBetween(1 - n, 0)
     return candles.select(
         "product_id", "end_ts",
         F.avg("close").over(w).alias("mean_close"),
         (F.count(F.lit(1)).over(w) >= n).alias("has_mean"),
+        *([F.max(changed).over(w).alias(changed)] if changed else []),
     )
 
 
-def asof_pair_ratios(means: DataFrame, pairs: DataFrame, roles: DataFrame | None = None) -> DataFrame:
+def asof_pair_ratios(means: DataFrame, roles: DataFrame, changed: str | None = None) -> DataFrame:
     """Match each base mean with the quote's latest mean at or before it.
 
     ``means`` is the output of :func:`trailing_means` (only rows with a mean).
@@ -111,19 +113,19 @@ def asof_pair_ratios(means: DataFrame, pairs: DataFrame, roles: DataFrame | None
     first on equal times, so a quote candle at the same end time counts) and a
     running ``last(..., ignorenulls)`` carries the newest quote mean forward
     to every base row. This is an as-of join without a range join or a
-    pairwise product: one pass over the means, one shuffle by pair. A caller
-    that already holds the role table (small, built from known rows) may
-    pass it as ``roles``.
+    pairwise product: one pass over the means, one shuffle by pair. With a flag
+    column named by ``changed``, only ratios of a changed mean are returned.
     """
     is_base = F.col("_side") == 1
-    series = means.join(roles if roles is not None else pair_roles(pairs), "product_id").select(
-        "base", "quote", "end_ts", "_side",
+    flag = F.col(changed) if changed else F.lit(True)
+    series = means.join(roles, "product_id").select(
+        "base", "quote", "end_ts", "_side", flag.alias("_changed"),
         F.when(is_base, F.col("mean_close")).alias("b_mean"),
-        F.when(~is_base, F.struct(F.col("mean_close").alias("m"))).alias("_q"))
+        F.when(~is_base, F.struct(F.col("mean_close").alias("m"), flag.alias("changed"))).alias("_q"))
     w = (Window.partitionBy("base", "quote").orderBy("end_ts", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = series.withColumn("_q_last", F.last("_q", ignorenulls=True).over(w)).where(
-        is_base & F.col("_q_last").isNotNull())
+        is_base & F.col("_q_last").isNotNull() & (F.col("_changed") | F.col("_q_last.changed")))
     return matched.select(
         "base", "quote", pair_label(F.col("base"), F.col("quote")).alias("product_id"),
         F.date_format("end_ts", TIME_TEXT).alias("time"),
@@ -134,7 +136,7 @@ def asof_pair_ratios(means: DataFrame, pairs: DataFrame, roles: DataFrame | None
 def rolling_pair_ratio(candles: DataFrame, pairs: DataFrame, n: int = 3) -> DataFrame:
     """Whole ratio history over candles with ``product_id``, ``end_ts``, ``close``."""
     means = trailing_means(candles, n).where("has_mean")
-    return asof_pair_ratios(means, pairs)
+    return asof_pair_ratios(means, pair_roles(pairs))
 
 
 def recent_ratios(ratios: DataFrame, n: int = 36) -> DataFrame:

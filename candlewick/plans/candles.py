@@ -95,7 +95,8 @@ STORED_CANDLE_SCHEMA = ("product_id string, start_time string, end_time string,
 
 def read_partitioned_candles(spark: SparkSession, path: str) -> DataFrame:
     cols = ("product_id", "start_time", "end_time", "open", "low", "high", "close", "batch_id", "candle_date")
-    return read_back(spark, path, STORED_CANDLE_SCHEMA).select(*cols)
+    stored = read_back(spark, path, STORED_CANDLE_SCHEMA).select(*cols)
+    return stored.withColumn("product_id", F.coalesce("product_id", F.lit("")))  # an empty id is filed as null
 
 
 def candle_partitioned_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

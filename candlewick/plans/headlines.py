@@ -29,7 +29,7 @@ WITH a AS (
          CAST(unnest(generate_series(0, CAST(json_array_length(body, '$.articles') AS BIGINT) - 1)) AS INTEGER) AS pos, body
   FROM news_responses
   WHERE json_valid(body) AND json_type(body, '$.articles') = 'ARRAY'
-    AND json_extract_string(body, '$.status') = 'ok'
+    AND json_extract_string(body, '$.status') IS DISTINCT FROM 'error'
 )
 SELECT response_id, fetched_at, pos,
        json_extract_string(body, '$.articles[' || pos || '].source.id') AS source_id,

@@ -5,20 +5,19 @@ before rows reach Python. The transport is the caller's: a factory called once
 per partition and micro-batch returns an object with ``send(text)`` and
 ``close()``, so a connection is opened per partition, not per row.
 
-``FolderTransport`` is a file-based stand-in for a socket: each partition of a
-batch writes one file of messages under ``epoch=<batch>``, overwritten if the
-batch is replayed. ``receiver_state`` rebuilds what a receiver that keeps the
+``FolderReceiver`` stands in for a socket: it files the messages of each batch
+under ``epoch=<batch>``. ``receiver_state`` rebuilds what a receiver that keeps the
 newest message per candle would hold.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 
 # The writer and transports run in executor Python workers. Shipping this
@@ -49,46 +48,30 @@ class PushWriter:
             raise error
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+class FolderReceiver:
+    """Receives each batch as text files under ``root/epoch=<batch>``, one message a line.
 
-
-class FolderTransport:
-    """Writes one partition's messages of one batch to a file, one per line.
-
-    ``root`` must be a folder every executor can write to as a local path
-    (a shared mount on a cluster).
+    Spark writes the files, so ``root`` may be on any file system that the
+    session can reach. A repeated batch replaces its earlier files.
     """
 
-    def __init__(self, root: str, partition_id: int, epoch_id: int):
-        folder = os.path.join(_local_path(root), f"epoch={int(epoch_id)}")
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"part-{int(partition_id):05d}.jsonl")
-        self.tmp = self.path + ".inprogress"
-        self.handle = open(self.tmp, "w", encoding="utf-8")
-
-    def send(self, text: str) -> None:
-        self.handle.write(text)
-        self.handle.write("\n")
-
-    def close(self) -> None:
-        self.handle.close()
-        os.replace(self.tmp, self.path)
-
-
-class FolderTransportFactory:
-    """Picklable factory for :class:`FolderTransport` under ``root``."""
-
     def __init__(self, root: str):
         self.root = root
 
-    def __call__(self, partition_id: int, epoch_id: int) -> FolderTransport:
-        return FolderTransport(self.root, partition_id, epoch_id)
+    def receive(self, messages: DataFrame, epoch_id: int) -> None:
+        messages.select("json").write.mode("overwrite").text(f"{self.root}/epoch={int(epoch_id)}")
+
+
+def push_to(writer: DataStreamWriter, receiver) -> DataStreamWriter:
+    """Send a stream's ``json`` column to a :class:`FolderReceiver` or through a transport factory."""
+    if isinstance(receiver, FolderReceiver):
+        return writer.foreachBatch(receiver.receive)
+    return writer.foreach(PushWriter(receiver))
 
 
 def read_folder_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages a folder receiver got, with the ``epoch`` that sent them."""
-    return (spark.read.option("basePath", root).option("pathGlobFilter", "*.jsonl").text(root)
+    return (spark.read.option("basePath", root).text(root)
             .select(F.col("value").alias("json"), F.col("epoch").cast("bigint").alias("epoch")))
 
 

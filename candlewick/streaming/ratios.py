@@ -1,165 +1,162 @@
 """Keyed candle table and incremental pair-ratio refresh.
 
-``CandleTable`` keeps the newest revision of every candle, partitioned by UTC
-date. Merging a batch of revisions rewrites only the dates the batch touches:
-the touched partitions are read, unioned with the batch, reduced to the newest
-revision per key, written once to the shared folder to cut their lineage, and
-written back
-with dynamic partition overwrite. A revision replaces a stored row only when
-its batch id is greater, so replaying a batch leaves the table unchanged.
+``CandleTable`` keeps the newest revision of every candle. A merge rewrites
+only the UTC dates its revisions touch, into a new version folder; nothing is
+changed in place. A version counts once Spark has marked it complete, so a run
+that dies during a merge leaves the earlier versions in force.
 
 ``PairRatioRefresher`` is a ``foreachBatch`` function: after merging a batch it
-recomputes the rolling ratios that the revised candles can change and appends
-them, tagged with the batch id, to a ratio log. A revised candle at end time
-``T`` changes trailing means from ``T`` on, and through the as-of match, base
-ratios from ``T`` on; so for every affected pair only base candles at or after
-``T`` are recomputed, reading back just the ``n`` candles before ``T`` that
-their trailing windows need.
+recomputes the rolling ratios that the revised candles change and appends only
+those, tagged with the batch id, to a ratio log. A revised candle changes the
+trailing means of itself and the ``n - 1`` candles after it, and through the
+as-of match the ratios that use one of these means.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import ratios as R
 from candlewick.sinks import revision_log
-from candlewick.session import materialize
-from candlewick.sources.paths import has_data
+from candlewick.sources.paths import complete_folders, delete_folder, has_data
 
 TABLE_COLUMNS = ("product_id", "start_time", "end_time", "open", "low", "high", "close", "batch_id")
+TABLE_SCHEMA = ("product_id string, start_time string, end_time string, open double, low double, high double, "
+                "close double, batch_id bigint")
+
+
+def candle_date() -> Column:
+    return F.to_date(F.substring("start_time", 1, 10))
 
 
 class CandleTable:
-    """Newest candle revisions, keyed by ``(product_id, start_time)``."""
+    """Newest candle revisions, keyed by ``(product_id, start_time)``.
+
+    Laid out as ``version=<n>/candle_date=<day>``; a day's rows are those of its
+    newest complete version.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-
-    def read(self) -> DataFrame:
-        if not has_data(self.spark, self.path):
-            return self.spark.createDataFrame(
-                [], "product_id string, start_time string, end_time string, open double, low double, "
-                    "high double, close double, batch_id bigint")
-        return self.spark.read.parquet(self.path).select(*TABLE_COLUMNS)
-
-    def upsert(self, revisions: DataFrame) -> DataFrame:
-        """Merge revisions (any number of batch ids); return the batch's newest rows."""
-        incoming = C.latest_revision(revisions.select(*TABLE_COLUMNS)).withColumn(
-            "candle_date", F.to_date(F.substring("start_time", 1, 10)))
-        dates = [r[0] for r in incoming.select("candle_date").distinct().collect()]
-        if not dates:
-            return incoming.drop("candle_date")
-        stored = self.read().withColumn("candle_date", F.to_date(F.substring("start_time", 1, 10)))
-        stored = stored.where(F.col("candle_date").isin(dates))
-        merged = C.latest_revision(stored.unionByName(incoming).select(*TABLE_COLUMNS)).withColumn(
-            "candle_date", F.to_date(F.substring("start_time", 1, 10)))
-        merged = materialize(merged, "candle_table_merge")
-        (merged.repartition("candle_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("candle_date").parquet(self.path))
-        return incoming.drop("candle_date")
+        self.written: dict[int, set[dt.date]] = {}
+
+    def versions(self) -> list[tuple[int, dt.date]]:
+        """Every complete version and date, oldest version first."""
+        found = complete_folders(self.spark, self.path, "version=*", "candle_date=*")
+        return sorted((int(version.split("=")[1]), dt.date.fromisoformat(day.split("=")[1])) for version, day in found)
+
+    def load(self, newest: dict[dt.date, int]) -> DataFrame:
+        """The rows of the given version of each date; other dates are not read."""
+        if not newest:
+            return self.spark.createDataFrame([], TABLE_SCHEMA)
+        folders = [f"{self.path}/version={version}/candle_date={day}" for day, version in sorted(newest.items())]
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(*folders)
+
+    def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """The newest revision of every candle, of all dates or of a span of dates."""
+        return self.load({day: version for version, day in self.versions()
+                          if (first is None or day >= first) and (last is None or day <= last)} if has_data(self.spark, self.path) else {})
+
+    def upsert(self, revisions: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge revisions (any number of batch ids); return the candles that are new or close at another price.
+
+        A revision replaces a stored row only if its batch id is greater. A
+        stream passes its micro-batch id as ``version``: a repeated batch then
+        starts from the versions before it, finds the same changes and replaces
+        its own earlier attempt.
+        """
+        stored = self.versions() if has_data(self.spark, self.path) else []
+        newest = stored[-1][0] if stored else -1
+        if version is None or version < newest:
+            version = newest + 1
+        before = {day: number for number, day in stored if number < version}
+        self.delete_replaced(before)
+        incoming = revisions.select(*TABLE_COLUMNS).persist()
+        days = [row[0] for row in incoming.select(candle_date()).distinct().collect()]
+        old = self.load({day: before[day] for day in days if day in before})
+        if days:
+            merged = C.latest_revision(old.unionByName(C.prices_as_double(incoming))).withColumn("candle_date", candle_date())
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("candle_date")
+             .parquet(f"{self.path}/version={version}"))
+            self.written[version] = set(days)
+        incoming.unpersist()
+        keys = ["product_id", "start_time"]
+        known = old.select(*keys, F.struct("close").alias("known"))
+        return self.load(dict.fromkeys(days, version)).join(known, keys, "left").where(
+            F.col("known").isNull() | ~F.col("close").eqNullSafe(F.col("known.close"))).drop("known")
+
+    def delete_replaced(self, newest: dict[dt.date, int]) -> None:
+        """Delete versions written by this object of which no date is in force any more."""
+        for version, days in list(self.written.items()):
+            if all(newest.get(day, -1) > version for day in days):
+                delete_folder(self.spark, f"{self.path}/version={version}")
+                del self.written[version]
 
 
 def merge_sink(table: CandleTable):
     """``foreachBatch`` function merging each batch into ``table``."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        table.upsert(df)
+        table.upsert(df, batch_id)
     return sink
 
 
-def affected_thresholds(changed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per affected pair, the earliest end time ``T`` a revision can change."""
-    t = changed.groupBy("product_id").agg(F.min("end_ts").alias("t"))
-    tb = t.select(F.col("product_id").alias("base"), F.col("t").alias("tb"))
-    tq = t.select(F.col("product_id").alias("quote"), F.col("t").alias("tq"))
-    joined = pairs.join(F.broadcast(tb), "base", "left").join(F.broadcast(tq), "quote", "left")
-    return (joined.where(F.col("tb").isNotNull() | F.col("tq").isNotNull())
-            .select("base", "quote", F.least("tb", "tq").alias("t_pair")))
+def changed_spans(changed: DataFrame, roles: DataFrame) -> list:
+    """Per pair with a changed candle: base, quote, and the first and last end time that changed."""
+    return changed.join(roles, "product_id").groupBy("base", "quote").agg(F.min("end_ts").alias("lo"), F.max("end_ts").alias("hi")).collect()
 
 
-def recompute_ratios(table: DataFrame, pairs_t: DataFrame, n: int = 3, lookback_days: int = 2) -> DataFrame:
-    """Rolling ratios of base candles at or after each pair's threshold.
+def surrounding_candles(table: CandleTable, spans: list, n: int = 3) -> DataFrame:
+    """The candles of all pairs in ``spans`` that their changed ratios can depend on.
 
-    ``table`` is the stored candle table (with its ``candle_date``
-    partition column); ``pairs_t`` holds ``base``, ``quote``, ``t_pair``
-    and is small (one row per affected pair). Only the products of affected
-    pairs are read, each from its ``n``-th candle before its earliest
-    threshold. That candle is looked for in the last ``lookback_days`` date
-    partitions before the threshold (partition pruning keeps the read to
-    recent data); products with fewer than ``n`` candles there are read
-    again without the date bound, so gaps of any length stay exact.
+    Reads the dates around the changed candles and widens them, on either side,
+    until each product has ``n`` candles before and after the changes or no
+    further date is stored. There is one span for each configured pair at most.
     """
-    spark = table.sparkSession
-    need_rows = {}
-    affected = pairs_t.collect()
-    for r in affected:
-        for product in (r.base, r.quote):
-            need_rows[product] = min(need_rows.get(product, r.t_pair), r.t_pair)
-    roles = F.broadcast(spark.createDataFrame(
-        [(r.base, r.base, r.quote, 1) for r in affected] + [(r.quote, r.base, r.quote, 0) for r in affected],
-        "product_id string, base string, quote string, _side int"))
-    need = spark.createDataFrame(list(need_rows.items()), "product_id string, t_min timestamp")
-    floor = min(need_rows.values())
-    candles = C.with_candle_times(table).select("product_id", "end_ts", "close", "candle_date")
-
-    def bounds_within(scope: DataFrame) -> DataFrame:
-        before = scope.where(F.col("end_ts") < F.col("t_min"))
-        ranked = before.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("end_ts").desc())))
-        return (ranked.where(F.col("_r") <= n).groupBy("product_id")
-                .agg(F.min("end_ts").alias("lo"), F.max("end_ts").alias("p1"), F.count(F.lit(1)).alias("k")))
-
-    lo_date = (floor - dt.timedelta(days=lookback_days)).date()
-    recent = candles.where(F.col("candle_date") >= F.lit(lo_date)).join(F.broadcast(need), "product_id")
-    bounds = bounds_within(recent).where(F.col("k") >= n).collect()
-    complete = {r.product_id for r in bounds}
-    short = [p for p in need_rows if p not in complete]
-    parts = []
-    if complete:
-        parts.append(recent.where(F.col("product_id").isin(sorted(complete))))
-    if short:
-        parts.append(candles.join(F.broadcast(need.where(F.col("product_id").isin(short))), "product_id"))
-    scoped = parts[0]
-    for extra in parts[1:]:
-        scoped = scoped.unionByName(extra)
-    bounds_df = bounds_within(scoped)
-    window_rows = scoped.join(F.broadcast(bounds_df), "product_id", "left").where(
-        F.col("end_ts") >= F.coalesce("lo", "t_min"))
-    means = (R.trailing_means(window_rows.select("product_id", "end_ts", "close"), n)
-             .join(F.broadcast(bounds_df.select("product_id", "p1")), "product_id", "left")
-             .join(F.broadcast(need), "product_id")
-             .where((F.col("end_ts") >= F.coalesce("p1", "t_min")) & F.col("has_mean"))
-             .select("product_id", "end_ts", "mean_close", "has_mean"))
-    ratios = R.asof_pair_ratios(means, pairs_t.select("base", "quote"), roles)
-    return (ratios.join(F.broadcast(pairs_t), ["base", "quote"])
-            .where(F.to_timestamp("time", C.TIME_TEXT) >= F.col("t_pair"))
-            .select(*R.RATIO_COLUMNS))
+    bounds: dict[str, tuple] = {}
+    for span in spans:
+        for product in (span.base, span.quote):
+            lo, hi = bounds.get(product, (span.lo, span.hi))
+            bounds[product] = min(lo, span.lo), max(hi, span.hi)
+    wanted = table.spark.createDataFrame([(p, *b) for p, b in bounds.items()], "product_id string, lo timestamp, hi timestamp")
+    days = [day for _, day in table.versions()]
+    low, high = min(b[0] for b in bounds.values()).date(), max(b[1] for b in bounds.values()).date()
+    back = ahead = dt.timedelta(days=1)
+    while True:
+        first, last = max(low - back, min(days)), min(high + ahead, max(days))
+        near = C.with_candle_times(table.read(first, last)).join(F.broadcast(wanted), "product_id")
+        held = {row.product_id: row for row in near.groupBy("product_id").agg(
+            F.count_if(F.col("end_ts") < F.col("lo")).alias("before"), F.count_if(F.col("end_ts") > F.col("hi")).alias("after")).collect()}
+        short_before = first > min(days) and any(p not in held or held[p].before < n for p in bounds)
+        short_after = last < max(days) and any(p not in held or held[p].after < n for p in bounds)
+        if not short_before and not short_after:
+            return near.select("product_id", "end_ts", "close")
+        back, ahead = back * (4 if short_before else 1), ahead * (4 if short_after else 1)
 
 
 class PairRatioRefresher:
-    """``foreachBatch`` function: merge candle revisions, refresh ratios."""
+    """``foreachBatch`` function: merge candle revisions, append the ratios they change."""
 
-    def __init__(self, table: CandleTable, pairs: DataFrame, ratio_log_path: str, n: int = 3,
-                 lookback_days: int = 2):
+    def __init__(self, table: CandleTable, pairs: DataFrame, ratio_log_path: str, n: int = 3):
         self.table = table
-        self.pairs = pairs.select("base", "quote").distinct()
+        self.roles = R.pair_roles(pairs)
         self.ratio_log_path = ratio_log_path
         self.n = n
-        self.lookback_days = lookback_days
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        batch = self.table.upsert(df)
-        changed = C.with_candle_times(batch).select("product_id", "end_ts")
-        affected = affected_thresholds(changed, self.pairs).collect()
-        if not affected:
+        changed = C.with_candle_times(self.table.upsert(df, batch_id)).select("product_id", "end_ts")
+        spans = changed_spans(changed, self.roles)
+        if not spans:
             return
-        pairs_t = self.table.spark.createDataFrame(affected, "base string, quote string, t_pair timestamp")
-        stored = self.table.spark.read.parquet(self.table.path)
-        ratios = recompute_ratios(stored, pairs_t, self.n, self.lookback_days)
+        near = surrounding_candles(self.table, spans, self.n)
+        marked = near.join(changed.withColumn("changed", F.lit(True)), ["product_id", "end_ts"], "left").withColumn(
+            "changed", F.coalesce("changed", F.lit(False)))
+        means = R.trailing_means(marked, self.n, "changed").where("has_mean")
+        ratios = R.asof_pair_ratios(means, self.roles, "changed")
         revision_log.write_batch(ratios, self.ratio_log_path, batch_id)
 
 

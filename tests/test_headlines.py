@@ -34,3 +34,15 @@ def test_first_ten_in_service_order(spark):
     scan = H.headline_rows(df).collect()
     assert len(scan) == 15
     assert scan[0].published_at == dt.datetime(2024, 1, 2, 3, 4, 5)
+
+
+def test_only_error_replies_are_left_out_and_times_need_a_date(spark):
+    t = dt.datetime(2024, 1, 1)
+    plain = json.loads(response(2))
+    plain.pop("status")
+    plain["articles"][0]["publishedAt"] = "12:00"
+    df = spark.createDataFrame([(1, t, 200, json.dumps(plain)), (2, t, 200, json.dumps(plain) + "] [" + json.dumps(plain))],
+                               "response_id bigint, fetched_at timestamp, http_status int, body string")
+    scan = sorted((r.response_id, r.pos, r.published_at) for r in H.headline_rows(df).collect())
+    assert scan == [(1, 0, None), (1, 1, dt.datetime(2024, 1, 2, 3, 4, 5))]
+    assert H.top_headlines(df).count() == 2

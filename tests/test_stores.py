@@ -96,3 +96,13 @@ def test_empty_product_id_survives_the_tick_table(spark, tmp_path):
     feed_jobs.write_classified(K.classify(wire_frame(spark, [double_encoded(text)])), str(tmp_path / "table"))
     stored = feed_jobs.read_tick_table(spark, str(tmp_path / "table" / "kind=tick")).collect()
     assert [(r.product_id, r.price) for r in stored] == [("", 1.5)]
+
+
+def test_empty_product_id_survives_the_partitioned_candle_store(spark, tmp_path):
+    from candlewick.plans import candles
+
+    row = ("", "2024-01-01 00:00:00", "2024-01-01 00:01:00", 1.0, 1.0, 1.0, 1.0, 1)
+    log = spark.createDataFrame([row], "product_id string, start_time string, end_time string, open double, low double, "
+                                       "high double, close double, batch_id bigint")
+    candles.write_partitioned_candles(log, f"{tmp_path}/store")
+    assert [tuple(r)[:8] for r in candles.read_partitioned_candles(spark, f"{tmp_path}/store").collect()] == [row]

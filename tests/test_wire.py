@@ -123,3 +123,11 @@ def test_encode_round_trip(spark):
     again = K.decode(encoded).orderBy("msg_id").collect()
     first = K.decode(msgs).orderBy("msg_id").collect()
     assert again == first
+
+
+def test_two_values_that_close_the_array_early_are_no_object(spark):
+    good = '{"type":"ticker","product_id":"A-[X]","time":"2024-01-01T00:00:00Z"}'
+    rows = [(1, good), (2, good + "] [" + good), (3, good + "," + good), (4, json.dumps(good)), (5, json.dumps(good) + '] ["x"')]
+    messages = spark.createDataFrame(rows, "msg_id bigint, value string").withColumn("value", F.col("value").cast("binary"))
+    got = {r.msg_id: r.product_id for r in wire.decode_wire(messages).collect()}
+    assert got == {1: "A-[X]", 2: None, 3: None, 4: "A-[X]", 5: None}

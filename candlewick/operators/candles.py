@@ -178,6 +178,19 @@ def latest_revision(log: DataFrame) -> DataFrame:
     return out
 
 
+def corrections(rebuilt: DataFrame, log: DataFrame) -> DataFrame:
+    """Rebuilt candles that the log lacks or holds with other prices, with the ``reason``.
+
+    Prices are compared as the 32-bit values the log stores; two nulls are the same.
+    """
+    keys = ["product_id", "start_time"]
+    prices = F.struct(*(F.col(name).cast("float").alias(name) for name in PRICE_COLUMNS))
+    stored = latest_revision(log).select(*keys, prices.alias("stored"))
+    found = rebuilt.select(*keys, "end_time", prices.alias("right")).join(stored, keys, "left")
+    reason = F.when(F.col("stored").isNull(), "missing").when(~F.col("right").eqNullSafe(F.col("stored")), "differs")
+    return found.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*keys, "end_time", "right.*", "reason")
+
+
 def newest_rows(df: DataFrame, keys: tuple[str, ...], order: list[Column], n: int,
                 rn: str = "rn") -> DataFrame:
     """The ``n`` first rows per key in ``order``, numbered 1..n.

@@ -53,6 +53,13 @@ def headline_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Articles with a url and a time, each as its first sighting shows it: url, title, published_at."""
+    dated = rows.where(F.col("url").isNotNull() & F.col("published_at").isNotNull())
+    first = F.min_by(F.struct("title", "published_at"), F.struct("fetched_at", "response_id", "pos"))
+    return dated.groupBy("url").agg(first.alias("first")).select("url", "first.*")
+
+
 def top_headlines(responses: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` articles of each response, in service order.
 

@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.sources.paths import delete_folder
+
 # Session settings every job relies on: UTC wall clock for all timestamp
 # text, adaptive execution for runtime re-planning (partition coalescing,
 # skew-join splitting, runtime broadcast), and Arrow for the few pandas steps.
@@ -108,6 +110,30 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class Scratch:
+    """Tables written on the way to a result, deleted together at the end of a ``with`` block.
+
+    The result itself must be written inside the block, with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.path = job_dir(spark, label)
+        self.tables = 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once; read it back."""
+        self.tables += 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/{self.tables}")
+        return self.spark.read.parquet(f"{self.path}/{self.tables}")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        delete_folder(self.spark, self.path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast ``df`` only after checking that it is small.
 

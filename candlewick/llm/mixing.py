@@ -8,6 +8,10 @@ domain match its target weight. Each step only needs one sum per domain.
 
 from __future__ import annotations
 
+import json
+import logging
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from candlewick.llm.labelled import sample_per_class
 from candlewick.session import materialize
 from candlewick.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CELLS = 1 << 15  # hashed words that the classifier tells apart
 # Shares of all tokens that each language should have in the mix.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
@@ -37,30 +43,49 @@ def fit_domains(docs: DataFrame, domain: str, domains: list[str], per_domain: in
     return counted.select("cell", *(F.log((F.col(f"d{k}") + 0.5) / (total + 0.5 * CELLS)).alias(f"d{k}") for k, total in enumerate(totals)))
 
 
-def posteriors(docs: DataFrame, model: DataFrame, n: int) -> DataFrame:
-    """Tokens of each document with a word, and its chance to belong to each domain (p0, p1, ...)."""
-    summed = word_cells(docs, "doc_id").join(F.broadcast(model), "cell", "left").groupBy("doc_id").agg(
-        F.count("*").alias("tokens"), *(F.coalesce(F.sum(f"d{k}"), F.lit(0.0)).alias(f"d{k}") for k in range(n)))
-    best = F.greatest(*(F.col(f"d{k}") for k in range(n))) if n > 1 else F.col("d0")
-    summed = summed.select("doc_id", "tokens", *(F.exp(F.col(f"d{k}") - best).alias(f"e{k}") for k in range(n)))
-    total = sum((F.col(f"e{k}") for k in range(n)), F.lit(0.0))
-    return summed.select("doc_id", "tokens", *((F.col(f"e{k}") / total).alias(f"p{k}") for k in range(n)))
+def summed_cells(table: Column) -> Column:
+    """The sum of one domain's numbers over the column ``cells``."""
+    return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + F.get(table, cell))
+
 
+def with_chances(docs: DataFrame, model: DataFrame, n: int) -> DataFrame:
+    """The rows of ``docs`` with a struct ``chances``: tokens, and the chance to belong to each domain (p0, p1, ...).
 
-def fit_rates(members: DataFrame, weights: list[float], close: float = 1e-3, most_steps: int = 40) -> Column:
+    The model has ``CELLS`` numbers for each domain and becomes part of the
+    plan, so texts are scored where they are and never exchanged.
+    """
+    scores = np.zeros((CELLS, n))
+    for cell, *logs in model.collect():
+        scores[cell] = logs
+    # Spark parses each list once, when it plans the job.
+    tables = [F.from_json(F.lit(json.dumps(column.tolist())), "array<double>") for column in scores.T]
+    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda word: word != "")
+    cells = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(CELLS)).cast("int"))
+    rows = docs.select(F.struct("*").alias("row"), cells.alias("cells"))
+    logs = F.array(*(summed_cells(table) for table in tables))
+    rows = rows.select("row", F.size("cells").cast("long").alias("tokens"), logs.alias("logs"))
+    parts = F.transform("logs", lambda log: F.exp(log - F.array_max("logs")))
+    rows = rows.select("row", "tokens", parts.alias("parts"))
+    total = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part)
+    rows = rows.select("row", "tokens", "parts", total.alias("total"))
+    return rows.select("row", F.struct("tokens", *((F.col("parts")[k] / F.col("total")).alias(f"p{k}") for k in range(n))).alias("chances"))
+
+
+def fit_rates(members: DataFrame, weights: list[float], close: float = 1e-3, most_steps: int = 200) -> Column:
     """The rate of each document, from rate 1 by projected gradient steps.
 
     The gradient of a domain is divided by that domain's tokens, which keeps a
     full step stable for any posteriors. The total is set so that no domain
-    has to shrink. Stops when all domains are within ``close`` of the total.
+    has to shrink. Stops when all domains are within ``close`` of the total, and
+    warns if ``most_steps`` steps do not get there.
     """
     n = len(weights)
-    rate = F.lit(1.0)
+    steps = F.lit(1.0)
     mass = targets = None
-    for _ in range(most_steps):
-        sums = members.agg(*(F.sum(rate * F.col("tokens") * F.col(f"p{k}")) for k in range(n))).first()
-        if sums[0] is None:
-            return rate
+    for left in range(most_steps, -1, -1):
+        sums = members.agg(*(F.sum(steps * F.col("tokens") * F.col(f"p{k}")) for k in range(n))).first()
+        if not any(sums):
+            break
         if mass is None:
             mass = [max(s, 1e-9) for s in sums]
             total = max(m / w for m, w in zip(mass, weights, strict=True) if w > 0)
@@ -68,33 +93,46 @@ def fit_rates(members: DataFrame, weights: list[float], close: float = 1e-3, mos
         wrong = [s - t for s, t in zip(sums, targets, strict=True)]
         if max(map(abs, wrong)) <= close * sum(targets):
             break
+        if not left:
+            log.warning("Shares of %s, with targets %s, after %d steps", [s / sum(sums) for s in sums], weights, most_steps)
+            break
         step = sum((F.col(f"p{k}") * F.lit(wrong[k] / mass[k]) for k in range(n)), F.lit(0.0))
-        rate = F.greatest(rate - step, F.lit(0.0))
-    return rate
+        steps = F.greatest(steps - step, F.lit(0.0))
+    return F.when(F.col("tokens") > 0, steps).otherwise(1.0)
 
 
-def mix_domains(docs: DataFrame, weights: dict[str, float], domain: str = "lang", per_domain: int = 2000) -> DataFrame:
-    """Rate and copies of every document id of (doc_id, text, domain column).
+def rated_rows(docs: DataFrame, weights: dict[str, float], domain: str = "lang", per_domain: int = 2000) -> DataFrame:
+    """Every row of ``docs`` as a struct ``row``, with tokens, domains, rate and copies.
 
     ``rate`` says how often a document should be seen, ``copies`` rounds it up
     or down by the document's hash so that the totals hold. The classifier
     learns from about ``per_domain`` documents of each domain in ``weights``;
-    the rest is fitted on all documents. Documents without a word have no
-    tokens and stay at rate 1; rows that repeat an id count as one document;
-    an empty table gives no rows; other columns are not read.
+    the rest is fitted on all documents. Domains without such a document cannot
+    be told in any text: they are left out with a warning, and the others share
+    their weight.
+
+    Documents without a word have no tokens and stay at rate 1; repeated rows
+    are rated each; an empty table gives no rows.
     """
-    domains = sorted(weights)
-    total = sum(weights.values())
+    known = {row[0] for row in docs.where(F.col(domain).isin(list(weights)) & F.col("text").rlike(r"\S")).select(domain).distinct().collect()}
+    if missing := sorted(set(weights) - known):
+        log.warning("No documents to learn these domains from: %s", missing)
+    domains = sorted(known) or sorted(weights)
+    total = sum(weights[name] for name in domains)
     model = fit_domains(docs.select("doc_id", "text", domain), domain, domains, per_domain)
-    members = materialize(posteriors(docs, model, len(domains)), "domain-posteriors")
-    rate = fit_rates(members, [weights[name] / total for name in domains])
+    found = with_chances(docs, model, len(domains))
+    rate = fit_rates(materialize(found.select("chances.*"), "domain-chances"), [weights[name] / total for name in domains])
     chances = F.create_map(*(part for k, name in enumerate(domains) for part in (F.lit(name), F.col(f"p{k}"))))
-    rated = members.select("doc_id", "tokens", chances.alias("domains"), rate.alias("rate"))
-    blank = docs.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"\S")).select("doc_id").distinct()
-    blank = blank.join(members.select("doc_id"), "doc_id", "left_anti").select(
-        "doc_id", F.lit(0).cast("long").alias("tokens"), F.lit(None).cast("map<string,double>").alias("domains"), F.lit(1.0).alias("rate"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / F.lit(1 << 30)
-    return rated.unionByName(blank).withColumn("copies", F.floor(F.col("rate") + draw))
+    rated = found.select("row", "chances.*").select(
+        "row", "tokens", F.when(F.col("tokens") > 0, chances).alias("domains"), rate.alias("rate"))
+    draw = F.pmod(F.xxhash64("row.doc_id", F.lit("copies")), F.lit(1 << 30)) / F.lit(1 << 30)
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw))
+
+
+def mix_domains(docs: DataFrame, weights: dict[str, float], domain: str = "lang", per_domain: int = 2000) -> DataFrame:
+    """Rate and copies of every row of (doc_id, text, domain column), as :func:`rated_rows` finds them."""
+    rated = rated_rows(docs.select("doc_id", "text", domain), weights, domain, per_domain)
+    return rated.select("row.doc_id", "tokens", "domains", "rate", "copies")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:

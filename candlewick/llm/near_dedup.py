@@ -7,16 +7,17 @@ equal points in every document. A register keeps its earliest point below the
 weight; two documents agree in a register with a probability equal to their
 weighted Jaccard similarity.
 
-Bands of registers propose pairs, and the exact overlap of the two multisets
-decides. Pairs are not spelled out inside a band bucket: its members meet a few
-leaders, and two bits of each register tell which of them are worth comparing.
-Buckets that still hold separate groups are split by a second band, and get
-other leaders until all members have met or a turn finds no new link.
+Bands of registers tell which documents may have a near duplicate, and the
+exact overlap of two multisets decides. Pairs are not spelled out inside a band
+bucket. First each document meets one likely leader, which settles most copies.
+Documents that still share a bucket with another group are then compared through
+their rarest shingles: two texts that overlap enough must share one of these,
+while a passage common to a large family brings nobody together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.text_batches import Words, blocks, bound_arrow_batches, scramble, words_of
-from candlewick.session import materialize
+from candlewick.session import Scratch, materialize
 from candlewick.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.96 % of cases
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
-EARLY_TURNS, LEADERS = 2, 16
+LEADERS = 16  # documents of a bucket that the first comparison can choose from
 SIMILAR = 0.8
 PLAUSIBLE = 70  # registers whose bits agree; at a similarity of 0.8, fewer do in 0.01 % of cases
 
@@ -112,52 +113,81 @@ def sign(docs: DataFrame) -> DataFrame:
     return keyed.mapInArrow(bands, "doc_id long, a long, b long, bands array<long>, sketch array<long>")
 
 
-def unsettled(buckets: DataFrame, least_docs: int = 2) -> DataFrame:
-    """Buckets (band, doc, part) that hold several groups and at least ``least_docs`` documents."""
-    mixed = buckets.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("docs"))
-    return buckets.join(mixed.where((F.col("low") < F.col("high")) & (F.col("docs") >= least_docs)).select("band"), "band")
+def unsettled(buckets: DataFrame) -> DataFrame:
+    """Buckets (band, doc, part) that hold several groups."""
+    mixed = buckets.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return buckets.join(mixed.select("band"), "band")
 
 
-def first_rows(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """The ``n`` rows of each key that come first by ``order``."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("order", "doc"))
-    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+def likeliest_leaders(buckets: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Pairs (leader, leader_part, member, part): each document with the most similar leader of its buckets, by sketch.
 
-
-def narrowed(buckets: DataFrame) -> DataFrame:
-    """Buckets of documents that share two of the given buckets: at most 190 for each document."""
-    other = buckets.select("doc", F.col("band").alias("other"))
-    return buckets.join(other, "doc").where("band < other").select(F.xxhash64("band", "other").alias("band"), "doc", "part")
+    This settles most copies at little cost. It need not find every link.
+    """
+    order = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("doc"), "doc"))
+    placed = buckets.join(sketched, "doc").withColumn("place", order)
+    leaders = placed.where(F.col("place") <= LEADERS).alias("leader")
+    same = agreement(F.col("member.sketch"), F.col("leader.sketch"))
+    # A member that comes before a leader is a leader itself, so this keeps each pair once.
+    met = placed.alias("member").join(leaders, "band").where("member.place > leader.place").select(
+        "member.doc", "member.part", F.struct(same.alias("same"), "leader.part", "leader.doc").alias("pick")).where(F.col("pick.same") >= PLAUSIBLE)
+    return met.groupBy("doc", "part").agg(F.max("pick").alias("pick")).select(
+        F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
+
+
+def shingle_rows(texts: DataFrame) -> DataFrame:
+    """Every shingle of texts (doc, part, text): doc, part, size, shingle. Further occurrences count as shingles of their own."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            text, codes, counts = shingle_counts(words_of(block.column("text")))
+            text, codes = np.repeat(text, counts), np.repeat(codes, counts)
+            again = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
+            codes = np.where(again > 0, scramble(codes + again.astype(np.uint64)), codes).view(np.int64)
+            bounds = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(codes))
+            yield pa.RecordBatch.from_arrays([block.column("doc"), block.column("part"), lists], ["doc", "part", "shingles"])
+
+    found = texts.select("doc", "part", "text").mapInArrow(cut, "doc long, part long, shingles array<long>")
+    return found.select("doc", "part", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+
+
+def rare_shingles(shingles: DataFrame) -> DataFrame:
+    """The shingles by which documents of different groups can be similar: doc, part, size, shingle, rest.
+
+    All documents put their shingles in the same order: first those of a single
+    group, then from rare to frequent. ``rest`` counts a document's shingles from
+    one on to the end. Two documents that overlap enough have their first common
+    shingle where enough of both remains, so the others need not meet. What is
+    common to a whole family comes last and brings nobody together.
+    """
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    order = Window.partitionBy("doc").orderBy(F.desc("docs"), F.desc("shingle"))
+    shared = shingles.join(spread.select("shingle", "docs"), "shingle").withColumn("rest", F.row_number().over(order))
+    return shared.where("5 * rest >= 4 * size").drop("docs")
 
 
-def propose(buckets: DataFrame, sketched: DataFrame, turn: int) -> DataFrame:
-    """Pairs of documents from different groups of a bucket: leader, leader_part, member, part.
+def similar_sized(rare: DataFrame, sketched: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All pairs (leader, leader_part, member, part) of different groups that can reach the similarity.
 
-    The first ``EARLY_TURNS`` turns compare each document with one leader from
-    all its buckets, at first any and then the most similar by sketch, which
-    settles most of them at little cost. From the second turn on up to
-    ``LEADERS`` members speak for each group of a bucket and meet as many
-    leaders. Later turns compare all that may be similar, so a bucket of no
-    more than ``LEADERS`` documents is compared in full.
+    For an overlap of 4/5 of the union, the common shingles must be 4/9 of both
+    sizes together. A group that holds most documents of a shingle, such as many
+    copies of one text, only meets the others and not itself.
     """
-    if turn == 0:
-        leaders = buckets.groupBy("band").agg(F.min(F.struct("part", "doc")).alias("pick"))
-        met = buckets.join(leaders, "band").where("part != pick.part").groupBy("doc", "part").agg(F.min("pick").alias("pick"))
-    else:
-        ordered = buckets.withColumn("order", F.xxhash64("doc", F.lit(turn)))
-        speakers = first_rows(ordered, ["band", "part"], LEADERS).join(sketched, "doc")
-        leaders = first_rows(speakers, ["band"], LEADERS).select("band", "order", F.struct("part", "doc").alias("pick"), "sketch").alias("leader")
-        # A member that comes before a leader is a leader itself, so this keeps each pair once.
-        met = speakers.alias("member").join(leaders, "band").where("part != pick.part and member.order > leader.order").select(
-            "doc", "part", "pick", agreement(F.col("member.sketch"), F.col("leader.sketch")).alias("same")).where(F.col("same") >= PLAUSIBLE)
-        if turn < EARLY_TURNS:
-            met = met.groupBy("doc", "part").agg(F.max(F.struct("same", "pick")).alias("best")).select("doc", "part", "best.pick")
-        else:
-            met = met.select("doc", "part", "pick").distinct()
-    return met.select(F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
-
-
-def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    counted = rare.groupBy("shingle", "part").agg(F.count("*").alias("docs"))
+    largest = counted.groupBy("shingle").agg(F.max_by("part", F.struct("docs", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    rows = keep(rare.join(largest, "shingle").withColumn("other", F.col("part") != F.col("largest")))
+    short = rows.where("9 * rest >= 8 * size").alias("a")
+    long = rows.alias("b")
+    fits = "a.part != b.part and a.size <= b.size and 9 * least(a.rest, b.rest) >= 4 * (a.size + b.size)"
+    met = short.where("other").join(long, "shingle").where(fits).select("a.doc", "a.part", F.struct("b.doc", "b.part").alias("with")).unionByName(
+        short.where("not other").join(long.where("other"), "shingle").where(fits).select("a.doc", "a.part", F.struct("b.doc", "b.part").alias("with")))
+    pairs = met.select(F.col("with.doc").alias("leader"), F.col("with.part").alias("leader_part"), F.col("doc").alias("member"), "part").distinct()
+    sketches = [sketched.select(F.col("doc").alias(name), F.col("sketch").alias(f"{name}_sketch")) for name in ("leader", "member")]
+    plausible = agreement(F.col("leader_sketch"), F.col("member_sketch")) >= PLAUSIBLE
+    return pairs.join(sketches[0], "leader").join(sketches[1], "member").where(plausible).select("leader", "leader_part", "member", "part")
+
+
+def verify(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links (a, b) between the groups of pairs whose shingle multisets overlap enough.
 
     The overlap is the sum of smaller counts over the sum of larger counts.
@@ -167,7 +197,7 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("member").alias("doc"), "leader", F.pmod(F.xxhash64("member"), "shares").cast("int").alias("share"), "leader_part", "part")
     leaders = shares.select(F.col("leader").alias("doc"), "leader", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     # Written first, so that Spark knows its size and need not shuffle all texts for a few pairs.
-    wanted = materialize(leaders.unionByName(members, allowMissingColumns=True), "dedup-wanted")
+    wanted = keep(leaders.unionByName(members, allowMissingColumns=True))
     dealt = texts.join(wanted, "doc").withColumn("follows", F.col("doc") != F.col("leader"))
     dealt = dealt.repartition("leader", "share").sortWithinPartitions("leader", "share", "follows", "doc")
 
@@ -193,7 +223,7 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(compare, "a long, b long")
 
 
-def roots_of(links: DataFrame) -> DataFrame:
+def roots_of(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The common root of all groups that links (a, b) connect: part, root.
 
     Each round moves every group to its smallest neighbour and keeps the links
@@ -203,11 +233,10 @@ def roots_of(links: DataFrame) -> DataFrame:
     roots = None
     while roots is None or not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = materialize(both.groupBy(F.col("a").alias("part")).agg(F.min("b").alias("b"))
-                            .select("part", F.least("part", "b").alias("root")), "dedup-moves")
+        moves = keep(both.groupBy(F.col("a").alias("part")).agg(F.min("b").alias("b")).select("part", F.least("part", "b").alias("root")))
         ends = [moves.select(F.col("part").alias(end), F.col("root").alias(f"{end}_root")) for end in "ab"]
         apart = links.join(ends[0], "a").join(ends[1], "b").where("a_root != b_root")
-        links = materialize(apart.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct(), "dedup-links")
+        links = keep(apart.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct())
         roots = moves if roots is None else moved(roots.withColumnRenamed("part", "first").withColumnRenamed("root", "part"), moves).select(
             F.col("first").alias("part"), F.col("part").alias("root"))
     return roots
@@ -226,33 +255,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of fewer than five words are only linked to exact copies; null and empty
     texts are alone in their class. Repeated rows of one id are in one class.
     An empty table gives no rows; other columns are not read.
+
+    A link can only be missed if its two texts share no band (0.04 % of pairs at
+    a similarity of 0.8, fewer above) or their sketches agree too little (0.01 %).
     """
     bound_arrow_batches(docs.sparkSession)
-    signed = materialize(sign(docs), "dedup-signatures")
-    firsts = materialize(signed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
-                         .select("a", "b", F.col("first.doc_id").alias("doc"), "first.bands", "first.sketch"), "dedup-texts")
-    buckets = materialize(unsettled(firsts.select("doc", F.xxhash64("doc").alias("part"), F.explode("bands").alias("band"))), "dedup-buckets")
-    parts = materialize(buckets.select("doc", "part").distinct(), "dedup-parts")
-    texts = materialize(docs.select(F.col("doc_id").alias("doc"), "text").join(parts.select("doc"), "doc"), "dedup-candidates")
-    sketched = materialize(firsts.select("doc", "sketch").join(parts.select("doc"), "doc"), "dedup-sketches")
-    turn = 0
-    while not buckets.isEmpty():
-        links = materialize(verify(materialize(propose(buckets, sketched, turn), "dedup-pairs"), texts), "dedup-found")
+    with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        keep = scratch.keep
+        signed = keep(sign(docs))
+        firsts = keep(signed.groupBy("a", "b").agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
+                      .select("a", "b", F.col("first.doc_id").alias("doc"), "first.bands", "first.sketch"))
+        buckets = keep(unsettled(firsts.select("doc", F.xxhash64("doc").alias("part"), F.explode("bands").alias("band"))))
+        parts = keep(buckets.select("doc", "part").distinct())
+        texts = keep(docs.select(F.col("doc_id").alias("doc"), "text").join(parts.select("doc"), "doc").dropDuplicates(["doc"]))
+        sketched = keep(firsts.select("doc", "sketch").join(parts.select("doc"), "doc"))
+
+        links = keep(verify(keep(likeliest_leaders(buckets, sketched)), texts, keep))
+        if not links.isEmpty():
+            parts = keep(moved(parts, roots_of(links, keep)))
+        left = keep(unsettled(buckets.drop("part").join(parts, "doc")).select("doc", "part").distinct())
+        rare = keep(rare_shingles(shingle_rows(texts.join(left, "doc"))))
+        links = keep(verify(keep(similar_sized(rare, sketched, keep)), texts, keep))
         if not links.isEmpty():
-            roots = materialize(roots_of(links), "dedup-roots")
-            parts, buckets = materialize(moved(parts, roots), "dedup-parts"), moved(buckets, roots)
-        elif turn > EARLY_TURNS:
-            break
-        # Later turns compare small buckets in full, so only large ones go on.
-        buckets = unsettled(buckets, 2 if turn < EARLY_TURNS else LEADERS + 1)
-        if turn == EARLY_TURNS:
-            buckets = unsettled(narrowed(materialize(buckets, "dedup-large")))
-        buckets = materialize(buckets, "dedup-buckets")
-        turn += 1
-
-    copies = signed.join(firsts.select("a", "b", F.col("doc").alias("copy_of")), ["a", "b"]).select("doc_id", "copy_of")
-    classes = parts.join(parts.groupBy("part").agg(F.min("doc").alias("class_id")), "part").select(F.col("doc").alias("copy_of"), "class_id")
-    return copies.join(classes, "copy_of", "left").select("doc_id", F.coalesce("class_id", "copy_of").alias("class_id"), "copy_of")
+            parts = keep(moved(parts, roots_of(links, keep)))
+
+        copies = signed.join(firsts.select("a", "b", F.col("doc").alias("copy_of")), ["a", "b"]).select("doc_id", "copy_of")
+        classes = parts.join(parts.groupBy("part").agg(F.min("doc").alias("class_id")), "part").select(F.col("doc").alias("copy_of"), "class_id")
+        found = copies.join(classes, "copy_of", "left").select("doc_id", F.coalesce("class_id", "copy_of").alias("class_id"), "copy_of")
+        return materialize(found, "duplicate-classes")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.decontaminate import find_benchmark_leaks
 from candlewick.llm.language_id import detect_language
-from candlewick.llm.mixing import LANGUAGE_WEIGHTS, mix_domains
+from candlewick.llm.mixing import LANGUAGE_WEIGHTS, rated_rows
 from candlewick.llm.near_dedup import near_duplicates
 from candlewick.llm.quality_classifier import score_quality
 from candlewick.session import materialize
@@ -52,9 +52,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def weigh_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's rate and number of copies, which bring the languages to their target shares."""
-    rates = materialize(mix_domains(docs, LANGUAGE_WEIGHTS).select("doc_id", "rate", "copies"), "rates")
-    return docs.join(rates, "doc_id")
+    """Add each document's rate and number of copies, which bring the languages to their target shares.
+
+    Both replace columns of the same name.
+    """
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name not in ("rate", "copies")]
+    return rated_rows(docs, LANGUAGE_WEIGHTS).select(*kept, "rate", "copies")
 
 
 STAGES = [

@@ -31,7 +31,8 @@ from candlewick.sources.tables import read_table
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.96 % of cases
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
-LEADERS = 16  # documents of a bucket that the first comparison can choose from
+PARITY_BITS = 1024
+LEADERS = 4  # documents of a bucket that the first comparison can choose from
 SIMILAR = 0.8
 PLAUSIBLE = 70  # registers whose bits agree; at a similarity of 0.8, fewer do in 0.01 % of cases
 
@@ -135,23 +136,30 @@ def likeliest_leaders(buckets: DataFrame, sketched: DataFrame) -> DataFrame:
         F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
 
 
-def shingle_rows(texts: DataFrame) -> DataFrame:
-    """Every shingle of texts (doc, part, text): doc, part, size, shingle. Further occurrences count as shingles of their own."""
+def cut_shingles(texts: DataFrame) -> DataFrame:
+    """All shingles of texts (doc, part, text), further occurrences as shingles of their own: doc, part, size, shingles, parity.
+
+    Each shingle flips one of ``PARITY_BITS`` bits. So two documents differ in at
+    least as many shingles as bits.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             text, codes, counts = shingle_counts(words_of(block.column("text")))
             text, codes = np.repeat(text, counts), np.repeat(codes, counts)
             again = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
-            codes = np.where(again > 0, scramble(codes + again.astype(np.uint64)), codes).view(np.int64)
-            bounds = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(codes))
-            yield pa.RecordBatch.from_arrays([block.column("doc"), block.column("part"), lists], ["doc", "part", "shingles"])
+            codes = np.where(again > 0, scramble(codes + again.astype(np.uint64)), codes)
+            bits = text * PARITY_BITS + (scramble(codes) % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = (np.bincount(bits, minlength=block.num_rows * PARITY_BITS) & 1).astype(np.uint8)
+            parity = pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd).view(np.int64)), PARITY_BITS // 64)
+            sizes = np.bincount(text, minlength=block.num_rows)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(codes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([block.column("doc"), block.column("part"), pa.array(sizes), lists, parity.cast(pa.list_(pa.int64()))],
+                                             ["doc", "part", "size", "shingles", "parity"])
 
-    found = texts.select("doc", "part", "text").mapInArrow(cut, "doc long, part long, shingles array<long>")
-    return found.select("doc", "part", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    return texts.select("doc", "part", "text").mapInArrow(cut, "doc long, part long, size long, shingles array<long>, parity array<long>")
 
 
-def rare_shingles(shingles: DataFrame) -> DataFrame:
+def rare_shingles(cut: DataFrame) -> DataFrame:
     """The shingles by which documents of different groups can be similar: doc, part, size, shingle, rest.
 
     All documents put their shingles in the same order: first those of a single
@@ -160,31 +168,34 @@ def rare_shingles(shingles: DataFrame) -> DataFrame:
     shingle where enough of both remains, so the others need not meet. What is
     common to a whole family comes last and brings nobody together.
     """
+    shingles = cut.select("doc", "part", "size", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     order = Window.partitionBy("doc").orderBy(F.desc("docs"), F.desc("shingle"))
     shared = shingles.join(spread.select("shingle", "docs"), "shingle").withColumn("rest", F.row_number().over(order))
     return shared.where("5 * rest >= 4 * size").drop("docs")
 
 
-def similar_sized(rare: DataFrame, sketched: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_sized(rare: DataFrame, marks: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """All pairs (leader, leader_part, member, part) of different groups that can reach the similarity.
 
     For an overlap of 4/5 of the union, the common shingles must be 4/9 of both
-    sizes together. A group that holds most documents of a shingle, such as many
-    copies of one text, only meets the others and not itself.
+    sizes together, and the others 1/9. ``marks`` has each document's sketch and
+    parity, which show most pairs that differ in more before they leave the join.
+    A group that holds most documents of a shingle, such as many copies of one
+    text, only meets the others and not itself.
     """
     counted = rare.groupBy("shingle", "part").agg(F.count("*").alias("docs"))
     largest = counted.groupBy("shingle").agg(F.max_by("part", F.struct("docs", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    rows = keep(rare.join(largest, "shingle").withColumn("other", F.col("part") != F.col("largest")))
-    short = rows.where("9 * rest >= 8 * size").alias("a")
-    long = rows.alias("b")
-    fits = "a.part != b.part and a.size <= b.size and 9 * least(a.rest, b.rest) >= 4 * (a.size + b.size)"
-    met = short.where("other").join(long, "shingle").where(fits).select("a.doc", "a.part", F.struct("b.doc", "b.part").alias("with")).unionByName(
-        short.where("not other").join(long.where("other"), "shingle").where(fits).select("a.doc", "a.part", F.struct("b.doc", "b.part").alias("with")))
-    pairs = met.select(F.col("with.doc").alias("leader"), F.col("with.part").alias("leader_part"), F.col("doc").alias("member"), "part").distinct()
-    sketches = [sketched.select(F.col("doc").alias(name), F.col("sketch").alias(f"{name}_sketch")) for name in ("leader", "member")]
-    plausible = agreement(F.col("leader_sketch"), F.col("member_sketch")) >= PLAUSIBLE
-    return pairs.join(sketches[0], "leader").join(sketches[1], "member").where(plausible).select("leader", "leader_part", "member", "part")
+    rows = keep(rare.join(largest, "shingle").withColumn("other", F.col("part") != F.col("largest")).join(marks, "doc"))
+    short, long = rows.where("9 * rest >= 8 * size").alias("a"), rows.alias("b")
+    unlike = sum((F.bit_count(F.col("a.parity")[k].bitwiseXOR(F.col("b.parity")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
+    sizes = F.col("a.size") + F.col("b.size")
+    fits = F.expr("a.part != b.part and a.size <= b.size") & (9 * F.least("a.rest", "b.rest") >= 4 * sizes) & (9 * unlike <= sizes) & (
+        agreement(F.col("a.sketch"), F.col("b.sketch")) >= PLAUSIBLE)
+    columns = [F.col("b.doc").alias("leader"), F.col("b.part").alias("leader_part"), F.col("a.doc").alias("member"), F.col("a.part").alias("part")]
+    same = F.col("a.shingle") == F.col("b.shingle")
+    return short.where("other").join(long, same & fits).select(*columns).unionByName(
+        short.where("not other").join(long.where("other"), same & fits).select(*columns)).distinct()
 
 
 def verify(pairs: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -274,8 +285,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if not links.isEmpty():
             parts = keep(moved(parts, roots_of(links, keep)))
         left = keep(unsettled(buckets.drop("part").join(parts, "doc")).select("doc", "part").distinct())
-        rare = keep(rare_shingles(shingle_rows(texts.join(left, "doc"))))
-        links = keep(verify(keep(similar_sized(rare, sketched, keep)), texts, keep))
+        cut = keep(cut_shingles(texts.join(left, "doc")))
+        marks = cut.select("doc", "parity").join(sketched, "doc")
+        links = keep(verify(keep(similar_sized(keep(rare_shingles(cut)), marks, keep)), texts, keep))
         if not links.isEmpty():
             parts = keep(moved(parts, roots_of(links, keep)))
 

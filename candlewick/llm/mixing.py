@@ -57,8 +57,9 @@ def with_chances(docs: DataFrame, model: DataFrame, n: int) -> DataFrame:
     scores = np.zeros((CELLS, n))
     for cell, *logs in model.collect():
         scores[cell] = logs
-    # Spark parses each list once, when it plans the job.
-    tables = [F.from_json(F.lit(json.dumps(column.tolist())), "array<double>") for column in scores.T]
+    # Spark parses each list once, when it plans the job. Descriptions of plans would repeat the lists many times over.
+    docs.sparkSession.conf.set("spark.sql.maxPlanStringLength", str(1 << 16))
+    tables = [F.from_json(F.lit(json.dumps(column.round(4).tolist())), "array<double>") for column in scores.T]
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda word: word != "")
     cells = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(CELLS)).cast("int"))
     rows = docs.select(F.struct("*").alias("row"), cells.alias("cells"))

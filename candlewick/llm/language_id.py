@@ -138,15 +138,19 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             some = block.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
             names, scores = np.full(len(some), "und", object), np.zeros(len(some))
             if model and some.any():
-                held = np.concatenate((raw, np.full(max(GRAMS), 0x20, np.uint8)))
-                sums, starts = np.zeros((len(some), len(model.weights))), offsets[:-1][some]
+                sums, total = np.zeros((some.sum(), len(model.weights))), np.zeros(some.sum())
+                starts, ends = offsets[:-1][some], offsets[1:][some]
                 for size in GRAMS:
-                    cells = gram_cells(held, size)[:len(raw)]
-                    for k, weights in enumerate(model.weights):
-                        sums[some, k] += np.add.reduceat(weights[cells], starts)
-                total = len(GRAMS) * np.maximum(np.diff(offsets), 1)
-                margin = SCALE * sums / total[:, None] + model.weights[:, -1]
-                names[some], scores[some] = model.decide(margin[some])
+                    # Each sum covers the n-grams that lie inside one text.
+                    n = np.maximum(ends - starts - size + 1, 0)
+                    spans = np.column_stack((starts, starts + n))[n > 0].ravel()
+                    if len(spans):
+                        cells = np.append(gram_cells(raw, size), 0)
+                        for k, weights in enumerate(model.weights):
+                            sums[n > 0, k] += np.add.reduceat(weights[cells], spans)[::2]
+                    total += n
+                margin = SCALE * sums / np.maximum(total, 1)[:, None] + model.weights[:, -1]
+                names[some], scores[some] = model.decide(margin)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("held_out"), pa.array(names, pa.string()), pa.array(scores)],
                 ["doc_id", "held_out", "lang_pred", "score"])

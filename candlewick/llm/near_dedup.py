@@ -32,6 +32,7 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.96 % of cases
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
 PARITY_BITS = 1024
+NEAREST = 16  # earlier shingles by which a pair that has met before is known
 LEADERS = 4  # documents of a bucket that the first comparison can choose from
 SIMILAR = 0.8
 PLAUSIBLE = 70  # registers whose bits agree; at a similarity of 0.8, fewer do in 0.01 % of cases
@@ -160,19 +161,27 @@ def cut_shingles(texts: DataFrame) -> DataFrame:
 
 
 def rare_shingles(cut: DataFrame) -> DataFrame:
-    """The shingles by which documents of different groups can be similar: doc, part, size, shingle, rest.
+    """The shingles by which documents of different groups can be similar: doc, part, size, shingle, rest, before.
 
     All documents put their shingles in the same order: first those of a single
     group, then from rare to frequent. ``rest`` counts a document's shingles from
     one on to the end. Two documents that overlap enough have their first common
     shingle where enough of both remains, so the others need not meet. What is
     common to a whole family comes last and brings nobody together.
+
+    Of shingles that occur in just the same documents, such as the five around
+    one changed word, only the first can be the first common one, so the others
+    go. ``before`` lists the nearest earlier shingles that stay.
     """
     shingles = cut.select("doc", "part", "size", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    holders = [F.bit_xor(F.xxhash64(F.lit(k), "doc")).alias(name) for k, name in enumerate(("x", "y"))]
+    spread = shingles.groupBy("shingle").agg(
+        F.count("*").alias("docs"), F.min("part").alias("low"), F.max("part").alias("high"), *holders).where("low < high")
+    first = F.min("shingle").over(Window.partitionBy("x", "y", "docs")) == F.col("shingle")
     order = Window.partitionBy("doc").orderBy(F.desc("docs"), F.desc("shingle"))
-    shared = shingles.join(spread.select("shingle", "docs"), "shingle").withColumn("rest", F.row_number().over(order))
-    return shared.where("5 * rest >= 4 * size").drop("docs")
+    shared = shingles.join(spread.select("shingle", "docs", first.alias("first")), "shingle").withColumn("rest", F.row_number().over(order))
+    rare = shared.where("first and 5 * rest >= 4 * size")
+    return rare.withColumn("before", F.collect_list("shingle").over(order.rowsBetween(1, NEAREST))).drop("docs", "first")
 
 
 def similar_sized(rare: DataFrame, marks: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -182,7 +191,8 @@ def similar_sized(rare: DataFrame, marks: DataFrame, keep: Callable[[DataFrame],
     sizes together, and the others 1/9. ``marks`` has each document's sketch and
     parity, which show most pairs that differ in more before they leave the join.
     A group that holds most documents of a shingle, such as many copies of one
-    text, only meets the others and not itself.
+    text, only meets the others and not itself. Two documents with a common
+    earlier shingle have met there and are not listed again.
     """
     counted = rare.groupBy("shingle", "part").agg(F.count("*").alias("docs"))
     largest = counted.groupBy("shingle").agg(F.max_by("part", F.struct("docs", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
@@ -191,7 +201,7 @@ def similar_sized(rare: DataFrame, marks: DataFrame, keep: Callable[[DataFrame],
     unlike = sum((F.bit_count(F.col("a.parity")[k].bitwiseXOR(F.col("b.parity")[k])) for k in range(PARITY_BITS // 64)), F.lit(0))
     sizes = F.col("a.size") + F.col("b.size")
     fits = F.expr("a.part != b.part and a.size <= b.size") & (9 * F.least("a.rest", "b.rest") >= 4 * sizes) & (9 * unlike <= sizes) & (
-        agreement(F.col("a.sketch"), F.col("b.sketch")) >= PLAUSIBLE)
+        agreement(F.col("a.sketch"), F.col("b.sketch")) >= PLAUSIBLE) & ~F.arrays_overlap("a.before", "b.before")
     columns = [F.col("b.doc").alias("leader"), F.col("b.part").alias("leader_part"), F.col("a.doc").alias("member"), F.col("a.part").alias("part")]
     same = F.col("a.shingle") == F.col("b.shingle")
     return short.where("other").join(long, same & fits).select(*columns).unionByName(

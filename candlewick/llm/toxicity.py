@@ -117,13 +117,13 @@ def evidence(toxic, others, n_toxic: int, n_others: int, log):
                 + others * log((others + 1e-9) / ((toxic + others) * (1 - share) + 1e-9)))
 
 
-def likely_entries(counts: DataFrame, n_toxic: int, n_others: int, most: int) -> tuple[list[str], float]:
-    """The ``most`` most telling entries, and the evidence that chance alone could reach."""
+def likely_entries(counts: DataFrame, n_toxic: int, n_others: int) -> tuple[list[str], float]:
+    """All entries that tell more than chance could, and the evidence that chance alone could reach."""
     counts = counts.where("toxic + others >= 3")
     chance = 2 * float(np.log(max(counts.count(), 2)))
     told = counts.withColumn("evidence", evidence(F.col("toxic"), F.col("others"), n_toxic, n_others, F.log))
     told = told.where((F.col("evidence") > chance) & (F.col("toxic") * n_others > 8 * F.col("others") * n_toxic))
-    return [row.entry for row in told.orderBy(F.desc("evidence"), F.desc("entry")).limit(most).collect()], chance
+    return [row.entry for row in told.select("entry").collect()], chance
 
 
 def explaining_entries(sample: DataFrame, likely: list[str], chance: float) -> dict[str, float]:
@@ -141,14 +141,17 @@ def explaining_entries(sample: DataFrame, likely: list[str], chance: float) -> d
             yield pa.RecordBatch.from_arrays([block.column("label"), pa.array(found, pa.list_(pa.int32()))], ["label", "found"])
 
     rows = sample.mapInArrow(match, "label int, found array<int>").toPandas()
-    holds = np.zeros((len(rows), len(number)), bool)
-    for i, found in enumerate(rows.found):
-        holds[i, np.asarray(found, int)] = True
+    text = np.repeat(np.arange(len(rows)), rows.found.map(len).to_numpy(int))
+    entry = np.concatenate([np.empty(0, int), *rows.found]).astype(int)
+
+    def held(among: np.ndarray) -> np.ndarray:
+        return np.bincount(entry[among[text]], minlength=len(number))
+
     toxic, names, chosen = rows.label.to_numpy() == 1, list(number), {}
-    totals = holds[toxic].sum(axis=0), holds[~toxic].sum(axis=0)
+    totals = held(toxic), held(~toxic)
     left = np.ones(len(rows), bool)
     while number and (left & toxic).any():
-        new, wrong = holds[left & toxic].sum(axis=0), holds[left & ~toxic].sum(axis=0)
+        new, wrong = held(left & toxic), held(left & ~toxic)
         told = np.where(new * (~toxic).sum() > 8 * wrong * toxic.sum(),
                         evidence(new, wrong, (left & toxic).sum(), max((left & ~toxic).sum(), 1), np.log), 0)
         best = int(told.argmax())
@@ -156,15 +159,12 @@ def explaining_entries(sample: DataFrame, likely: list[str], chance: float) -> d
             break
         odds = np.log((totals[0][best] + 0.5) / toxic.sum()) - np.log((totals[1][best] + 0.5) / max((~toxic).sum(), 1))
         chosen[names[best]] = float(min(odds, 6.0))
-        left &= ~holds[:, best]
+        left[text[entry == best]] = False
     return chosen
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_entries: int = 3000) -> Lexicon:
-    """Weigh a lexicon on about ``per_class`` texts of each class of ``labels`` (doc_id, toxic 0 or 1).
-
-    At most ``most_entries`` entries are considered, the most telling first.
-    """
+def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Lexicon:
+    """Weigh a lexicon on about ``per_class`` texts of each class of ``labels`` (doc_id, toxic 0 or 1)."""
     chosen = sample_per_class(labels.where("toxic in (0, 1)"), "doc_id", "toxic", per_class)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.select(F.col("toxic").cast("int").alias("label"), "text")
@@ -172,7 +172,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_
     weights = {word + " ": 3.0 for word in INSULTS}
     if not (sizes.get(0) and sizes.get(1)):
         return Lexicon(weights)
-    told = explaining_entries(sample, *likely_entries(entry_counts(sample), sizes[1], sizes[0], most_entries))
+    told = explaining_entries(sample, *likely_entries(entry_counts(sample), sizes[1], sizes[0]))
     weights = {e: w for e, w in weights.items() if not any(e.startswith(t) for t in told)} | told
     lexicon = Lexicon(weights)
 

@@ -48,13 +48,20 @@ def template_windows(texts: DataFrame, key: str, shorter: Iterable[int] = ()) ->
     """The hash of every window of every template: key, place, hash.
 
     A text with fewer words than a window makes one shorter window. Windows of
-    the ``shorter`` numbers of words are added for every text.
+    the ``shorter`` numbers of words are added for every text. A window that is
+    mostly slots is hashed with their words, as its template says too little.
     """
-    codes = F.transform(template_words(F.col("text")), lambda w: F.xxhash64(template_word(w)))
-    texts = texts.select(key, codes.alias("codes"))
+    texts = texts.select(key, template_words(F.col("text")).alias("words")).select(
+        key, F.transform("words", lambda w: F.xxhash64(template_word(w))).alias("codes"),
+        F.transform("words", lambda w: F.when(is_slot(w), F.xxhash64(w))).alias("values"))
+
+    def window_hash(size: int, at: Column) -> Column:
+        codes, values = ([F.get(name, at + k) for k in range(size)] for name in ("codes", "values"))
+        filled, slots = (sum((c.isNotNull().cast("int") for c in found), F.lit(0)) for found in (codes, values))
+        return F.when(2 * slots > filled, F.xxhash64(*codes, *values)).otherwise(F.xxhash64(*codes))
 
     def hashes(size: int, starts: Column) -> Column:
-        return F.transform(starts, lambda at: F.struct(at.alias("place"), F.xxhash64(*(F.get("codes", at + k) for k in range(size))).alias("hash")))
+        return F.transform(starts, lambda at: F.struct(at.alias("place"), window_hash(size, at).alias("hash")))
 
     places = F.sequence(F.lit(0), F.size("codes"))
     windows = [hashes(WINDOW, F.sequence(F.lit(0), F.greatest(F.size("codes") - WINDOW, F.lit(0))))]
@@ -77,25 +84,30 @@ def window_slots(texts: DataFrame, windows: DataFrame, key: str) -> DataFrame:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Windows of the items with enough ordinary words, their slots and the number of them in the item.
 
-    An item of fewer words than a window makes one window if no more than half
-    of it is slots; with few ordinary words it is ``literal``.
+    An item of fewer words than a window makes one window; with few ordinary
+    words it is ``literal``. Windows that are mostly slots only match word for
+    word. They stand for items that have no other window, and need three words.
     """
     benchmark = benchmark.where("item_id is not null")
     windows = template_windows(benchmark, "item_id")
     windows = windows.join(window_slots(benchmark, windows, "item_id").distinct(), ["item_id", "place"])
-    windows = windows.withColumn("n_slots", F.size(F.array_compact("slots"))).where(F.col("n_slots") * 2 <= F.size("slots"))
-    sizes = windows.groupBy("item_id").agg(F.countDistinct("place").alias("n_windows"))
-    return windows.join(sizes, "item_id").select(
-        "hash", "item_id", "n_windows", "n_slots", (F.size("slots") - F.col("n_slots") < LEAST_WORDS).alias("literal"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    windows = windows.withColumn("n_slots", F.size(F.array_compact("slots"))).withColumn("exact", F.col("n_slots") * 2 > F.size("slots"))
+    windows = windows.where(~F.col("exact") | (F.size("slots") >= LEAST_WORDS))
+    sizes = windows.groupBy("item_id").agg(F.min("exact").alias("only_exact"), F.countDistinct("exact", "place").alias("n_all"),
+                                           F.countDistinct(F.when(~F.col("exact"), F.col("place"))).alias("n_ordinary"))
+    return windows.join(sizes, "item_id").where("exact = only_exact").select(
+        "hash", "item_id", F.when(F.col("exact"), F.col("n_all")).otherwise(F.col("n_ordinary")).alias("n_windows"),
+        F.when(F.col("exact"), 0).otherwise(F.col("n_slots")).alias("n_slots"),
+        (F.size("slots") - F.col("n_slots") < LEAST_WORDS).alias("literal"), F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Documents (doc_id, text) that hold an item of ``benchmark`` (item_id, text), and how much of it.
 
     One row per document and item: doc_id, item_id, ``share`` of the item's
-    windows found, and ``reworded`` where slot values differ. Item windows
-    that are mostly slots are left out, and items with fewer than three
-    ordinary words only match word for word. Null and empty texts match nothing;
+    windows found, and ``reworded`` where slot values differ. Items that are
+    mostly numbers throughout or have fewer than three ordinary words only
+    match word for word; one or two numbers alone match nothing. Null and empty texts match nothing;
     repeated rows and items with equal text are matched each; an empty table
     on either side gives no rows; other columns are not read.
     """

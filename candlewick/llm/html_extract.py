@@ -1,11 +1,12 @@
 """Main text of web pages by templates deduced for each host.
 
-Pages become tokens: tags with their path, and runs of text outside articles.
+Pages become tokens: tags and blocks of text, each with its path.
 On one host, tokens that occur equally often in the same pages form an
 equivalence class. A class that most pages hold is valid, and the valid
 classes, nested by their paths, are the host's template. What a page holds
-besides is the content of the template's slots; slots inside menus, headers,
-footers, sidebars, notices, adverts, forms and comments are left out.
+besides is the content of the template's slots, inside articles too; slots
+inside menus, headers, footers, sidebars, notices, adverts, forms and comments
+are left out.
 """
 
 from __future__ import annotations
@@ -38,9 +39,17 @@ SIDE = frozenset("nav aside footer form dialog menu button select".split())
 SIDE_NAMES = frozenset("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice notices alert popup modal menu "
                        "nav navbar navigation breadcrumb breadcrumbs sidebar widget footer comment comments respond replies disqus share "
                        "sharing social related recommended newsletter subscribe signup login search pagination contentinfo complementary".split())
+# Words that such names may hold besides; any other word, as in has-sidebar, makes a name of something else.
+PLACE_NAMES = frozenset("area bar bottom box block container inner left links list main page right section site top wrapper".split())
 LEAST_PAGES = 5  # pages of a host from which repeated text counts as template
 
 
+def names_side(name: str) -> bool:
+    """Whether a whole class name, id or role names something beside an article."""
+    words = set(re.split(r"[^a-z0-9]+", name)) - {""}
+    return not SIDE_NAMES.isdisjoint(words) and words <= SIDE_NAMES | PLACE_NAMES
+
+
 def parts_of(page: str) -> Iterator[tuple[str, bool, bool, str, bool]]:
     """The page's tags and texts: path, inside the main element, beside the article, text, starts a block.
 
@@ -61,9 +70,9 @@ def parts_of(page: str) -> Iterator[tuple[str, bool, bool, str, bool]]:
                         del stack[depth:]
                 else:
                     _, path, main, side = stack[-1]
-                    words = {w for n in NAMES.findall(names) for w in re.split(r"[^a-z0-9]+", n.lower())}
-                    side = side or tag in SIDE or tag == "header" and not main or not SIDE_NAMES.isdisjoint(words)
-                    label = " ".join([tag, *sorted(words - {""})])
+                    own = {name for value in NAMES.findall(names) for name in value.strip("\"'").lower().split()}
+                    side = side or tag in SIDE or tag == "header" and not main or tag != "body" and any(map(names_side, own))
+                    label = " ".join([tag, *sorted(own)])
                     if not names.rstrip().endswith("/"):
                         stack.append((tag, f"{path}/{label}", main or tag in MAIN and not side, side))
             _, path, main, side = stack[-1]
@@ -80,10 +89,24 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def text_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
+    """Blocks of text that are not beside an article: path, inside the main element, text."""
+    at, run = ("", False), []
+    for path, main, side, text, starts_block in (*parts_of(page), ("", False, False, "", True)):
+        if starts_block:
+            if block := clean("".join(run)):
+                yield *at, block
+            run = []
+        elif text and not side:
+            if not run:
+                at = path, main
+            run.append(text)
+
+
 def page_tokens(page: str) -> Counter:
-    """How often each tag, and each text outside the main element, occurs in a page."""
-    return Counter(path if not text else f"{path}|{clean(text)}"
-                   for path, main, _, text, _ in parts_of(page) if not text or not main and not text.isspace())
+    """How often each tag and each block of text occurs in a page."""
+    tags = Counter(path for path, _, _, text, _ in parts_of(page) if not text)
+    return tags + Counter(f"{path}|{text}" for path, _, text in text_blocks(page))
 
 
 def host_templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
@@ -112,26 +135,16 @@ def host_templates(pages: DataFrame, least_share: float = 0.5) -> DataFrame:
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """Blocks of the article of a page, joined by an empty line.
+    """Blocks of the article of a page that are not template, joined by an empty line.
 
-    Takes what lies in an article or main element; a page without one gives
-    all its text that is neither template nor beside an article.
+    Takes what lies in an article or main element; a page without one gives all
+    its text that is not beside an article. An article of which each block is
+    repeated is a copy of another page and stays whole.
     """
-    inside, outside, run = [], [], {True: [], False: []}
-
-    def close() -> None:
-        for main, blocks in ((True, inside), (False, outside)):
-            if block := clean("".join(run[main])):
-                blocks.append(block)
-            run[main] = []
-
-    for path, main, side, text, starts_block in parts_of(page):
-        if starts_block:
-            close()
-        elif text and not side and (main or text.isspace() or code(f"{path}|{clean(text)}") not in template):
-            run[main].append(text)
-    close()
-    return "\n\n".join(inside or outside)
+    blocks = [(main, text, code(f"{path}|{text}") in template) for path, main, text in text_blocks(page)]
+    inside = [text for main, text, repeated in blocks if main and not repeated]
+    inside = inside or [text for main, text, _ in blocks if main]
+    return "\n\n".join(inside or [text for main, text, repeated in blocks if not main and not repeated])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

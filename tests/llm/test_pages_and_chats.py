@@ -26,6 +26,23 @@ def test_repeated_text_of_a_host_is_template(spark):
     assert (got[90].text, got[91].text, got[92].text) == ("", "", "plain") and len(got) == len(rows)
 
 
+def test_class_names_count_as_a_whole():
+    page = '<html><body class="has-sidebar"><main class="page no-comments"><p>kept</p><div class="site-footer">gone</div></main></body></html>'
+    assert main_text(page) == "kept"
+
+
+def test_offer_repeated_inside_articles_is_template(spark):
+    page = "<html><body><article><p>Story <b>the</b> {0}</p><div class='x7'><p>Buy our <i>great</i> mug</p></div><p>end {0}</p></article></body></html>"
+    rows = [(i, "http://a.example/x", page.format(i)) for i in range(8)] + [(20, "http://b.example/x", page.format(20))]
+    rows += [(30 + i, "http://c.example/x", page.format(30)) for i in range(6)] + [(40, "http://d.example/", "<p>" + "long text " * 100_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    assert got[3] == "Story the 3\n\nend 3"
+    assert got[20] == "Story the 20\n\nBuy our great mug\n\nend 20"
+    assert got[31] == "Story the 30\n\nBuy our great mug\n\nend 30" and len(got[40]) == 999_999
+    assert extract_pages(pages.where("false")).count() == 0
+
+
 def test_rules_then_model(spark):
     urls = ["https://m.example.com/de/1", "http://example.com/en/2?x", "http://WWW.example.com/en/3", "ftp://a.net/es/4", "http://a.net/es", None,
             "no url", "http://dotcom/en/", *(f"http://good{i}.example.org/news/{i}" for i in range(40)), *(f"http://casino{i}.example.org/win" for i in range(20))]

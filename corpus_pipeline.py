@@ -18,10 +18,15 @@ from candlewick.llm.quality_classifier import score_quality
 from candlewick.session import materialize
 from candlewick.sources.tables import read_table
 
+LEAST_SURE = 0.5  # chance of the predicted language from which a document stays
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter: no language can be told for them."""
-    rejected = detect_language(docs).where("lang_pred = 'und'").select("doc_id")
+    """Drop documents without a letter, and those in none of the known languages.
+
+    The latter fit no language better than all others together.
+    """
+    rejected = detect_language(docs).where(F.expr("lang_pred = 'und'") | (F.col("score") < LEAST_SURE)).select("doc_id")
     return docs.join(materialize(rejected, "rejected"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -57,8 +57,8 @@ def template_windows(texts: DataFrame, key: str, shorter: Iterable[int] = ()) ->
 
     def window_hash(size: int, at: Column) -> Column:
         codes, values = ([F.get(name, at + k) for k in range(size)] for name in ("codes", "values"))
-        filled, slots = (sum((c.isNotNull().cast("int") for c in found), F.lit(0)) for found in (codes, values))
-        return F.when(2 * slots > filled, F.xxhash64(*codes, *values)).otherwise(F.xxhash64(*codes))
+        slots = sum((v.isNotNull().cast("int") for v in values), F.lit(0))
+        return F.when(2 * slots > F.least(F.lit(size), F.size("codes") - at), F.xxhash64(*codes, *values)).otherwise(F.xxhash64(*codes))
 
     def hashes(size: int, starts: Column) -> Column:
         return F.transform(starts, lambda at: F.struct(at.alias("place"), window_hash(size, at).alias("hash")))

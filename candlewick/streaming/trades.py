@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import trades as T
+from candlewick.session import bounded_broadcast
 from candlewick.sources.paths import complete_folders, has_data
 
+NEARBY = 1_000  # trade ids; stored trades further from all arrived ones are left out before the comparison
 TRADE_COLUMNS = ("product_id", "trade_id", "time", "sequence", "price", "size", "side")
 TRADE_SCHEMA = "product_id string, trade_id bigint, time timestamp, sequence bigint, price double, size double, side string"
 
@@ -43,7 +45,11 @@ class TradeTable:
         arrived = T.first_arrivals(deliveries).withColumnRenamed("last_size", "size").select(*TRADE_COLUMNS).withColumn(
             "block", F.floor(F.col("trade_id") / self.block)).persist()
         blocks = {row.block for row in arrived.select("block").distinct().collect()}
-        known = self.read(batch_id, blocks).select(*T.TRADE_KEY)
-        (arrived.join(known, [*T.TRADE_KEY], "left_anti").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        nearby = F.floor(F.col("trade_id") / NEARBY).alias("nearby")
+        touched = bounded_broadcast(arrived.select("product_id", nearby).distinct())
+        known = self.read(batch_id, blocks).select(*T.TRADE_KEY, nearby).join(touched, ["product_id", "nearby"], "left_semi")
+        new = arrived.join(known.select(*T.TRADE_KEY), [*T.TRADE_KEY], "left_anti")
+        # Brought together first, so that a batch adds one file to a block and not one for each task.
+        (new.repartition("block").write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("block").parquet(f"{self.path}/batch={int(batch_id)}"))
         arrived.unpersist()

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import wire
 from candlewick.sources import replay
+from candlewick.streaming.trades import TradeTable
+
+
+def visible(spark, pattern):
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [status.getPath().toString() for status in found]
 
 
 def test_one_slice_is_read_by_several_tasks(spark):
@@ -24,3 +31,20 @@ def test_a_record_is_unwrapped_once(spark):
     decoded = wire.decode_wire(records, fields=("product_id",))
     plan = decoded._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 4, plan  # two for the record's text and two for the object in it
+
+
+def test_a_batch_of_trades_adds_one_file_to_each_block(spark):
+    path = tempfile.mkdtemp(prefix="trades-") + "/trades"
+    table = TradeTable(spark, path, block=10_000)
+
+    def deliveries(first, last, price):
+        return spark.range(first, last, 1, 4).select(
+            F.lit("A").alias("product_id"), F.col("id").alias("trade_id"), F.lit(0).cast("timestamp").alias("time"),
+            F.lit(0).cast("timestamp").alias("log_time"), F.col("id").alias("msg_id"), F.col("id").alias("sequence"),
+            F.lit(price).alias("price"), F.lit(1.0).alias("last_size"), F.lit("buy").alias("side"))
+
+    table(deliveries(0, 20_000, 1.0), 0)
+    table(deliveries(19_500, 21_000, 2.0).unionByName(deliveries(3, 4, 2.0)), 1)
+    assert len(visible(spark, f"{path}/batch=0/block=*/part-*")) == 2
+    stored = {(row.price, row.n) for row in table.read().groupBy("price").agg(F.count("*").alias("n")).collect()}
+    assert stored == {(1.0, 20_000), (2.0, 1_000)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import wire
 from candlewick.sources import replay
+from candlewick.streaming import jobs
 from candlewick.streaming.trades import TradeTable
 
 
@@ -48,3 +49,13 @@ def test_a_batch_of_trades_adds_one_file_to_each_block(spark):
     assert len(visible(spark, f"{path}/batch=0/block=*/part-*")) == 2
     stored = {(row.price, row.n) for row in table.read().groupBy("price").agg(F.count("*").alias("n")).collect()}
     assert stored == {(1.0, 20_000), (2.0, 1_000)}
+
+
+def test_a_batch_of_ticks_adds_one_file_to_a_folder(spark):
+    root = tempfile.mkdtemp(prefix="ticks-")
+    padding = F.concat(*(F.sha2(F.concat("id", F.lit(f"-{k}")), 512) for k in range(4)))  # made up, so that tasks share a slice
+    text = F.concat(F.lit('{"product_id":"A","time":"2026-02-02T00:00:00Z","note":"'), padding, F.lit('"}'))
+    spark.range(40_000).select(F.col("id").alias("msg_id"), F.col("id").cast("timestamp").alias("log_time"),
+                               text.cast("binary").alias("value")).write.parquet(f"{root}/in/wire_messages.parquet")
+    assert jobs.stream_tick_table(spark, f"{root}/in", f"{root}/out", slices=1).count() == 40_000
+    assert len(visible(spark, f"{root}/out/table/kind=tick/tick_date=*/product_id=*/part-*")) == 1

@@ -51,6 +51,19 @@ def test_a_batch_of_trades_adds_one_file_to_each_block(spark):
     assert stored == {(1.0, 20_000), (2.0, 1_000)}
 
 
+def test_more_routed_files_do_not_make_more_batches(spark):
+    root = tempfile.mkdtemp(prefix="routed-")
+    ticks = spark.range(0, 12, 1, 12).select(
+        F.col("id").alias("msg_id"), F.col("id").alias("sequence"), F.lit(1.0).alias("price"),
+        F.col("id").cast("timestamp").alias("time"), F.lit("A").alias("product_id"))
+    ticks.write.partitionBy("product_id").parquet(f"{root}/routed")
+    stream = jobs.product_tick_stream(spark, f"{root}/routed", "A", 4)
+    (stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/state")
+     .trigger(availableNow=True).start().awaitTermination())
+    assert len(visible(spark, f"{root}/state/commits/[0-9]*")) == 4
+    assert spark.read.parquet(f"{root}/out").count() == 12
+
+
 def test_a_batch_of_ticks_adds_one_file_to_a_folder(spark):
     root = tempfile.mkdtemp(prefix="ticks-")
     padding = F.concat(*(F.sha2(F.concat("id", F.lit(f"-{k}")), 512) for k in range(4)))  # made up, so that tasks share a slice

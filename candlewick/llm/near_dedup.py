@@ -9,7 +9,9 @@ weighted Jaccard similarity.
 
 Bands of registers tell which documents may have a near duplicate, and the
 exact overlap of two multisets decides. Pairs are not spelled out inside a band
-bucket. First each document meets one likely leader, which settles most copies.
+bucket. First each document meets one likely leader of another group, in several
+turns, until hardly any groups join. So a large family becomes one group with a few
+links for each text, and not with one for each pair.
 Documents that still share a bucket with another group are then compared through
 their rarest shingles: two texts that overlap enough must share one of these,
 while a passage common to a large family brings nobody together.
@@ -33,7 +35,8 @@ BANDS, BAND_ROWS = 20, 5  # at a similarity of 0.8, a pair shares a band in 99.9
 MEMBERS_PER_TASK_KEY = 200  # documents compared with one copy of their leader
 PARITY_BITS = 1024
 NEAREST = 16  # earlier shingles by which a pair that has met before is known
-LEADERS = 4  # documents of a bucket that the first comparison can choose from
+LEADERS = 4  # documents of a bucket that a turn of the first comparison can choose from
+FEW_LINKS = 50  # a turn that finds fewer is the last one
 SIMILAR = 0.8
 PLAUSIBLE = 70  # registers whose bits agree; at a similarity of 0.8, fewer do in 0.01 % of cases
 
@@ -121,17 +124,18 @@ def unsettled(buckets: DataFrame) -> DataFrame:
     return buckets.join(mixed.select("band"), "band")
 
 
-def likeliest_leaders(buckets: DataFrame, sketched: DataFrame) -> DataFrame:
+def likeliest_leaders(buckets: DataFrame, sketched: DataFrame, turn: int = 0) -> DataFrame:
     """Pairs (leader, leader_part, member, part): each document with the most similar leader of its buckets, by sketch.
 
-    This settles most copies at little cost. It need not find every link.
+    Leaders are drawn anew in each ``turn``, and a document only meets those of
+    other groups. This settles most copies at little cost. It need not find every link.
     """
-    order = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("doc"), "doc"))
-    placed = buckets.join(sketched, "doc").withColumn("place", order)
-    leaders = placed.where(F.col("place") <= LEADERS).alias("leader")
+    placed = buckets.join(sketched, "doc").withColumn("place", F.struct(F.xxhash64(F.lit(turn), "doc"), "doc"))
+    rank = F.row_number().over(Window.partitionBy("band").orderBy("place"))
+    leaders = placed.withColumn("rank", rank).where(F.col("rank") <= LEADERS).alias("leader")
     same = agreement(F.col("member.sketch"), F.col("leader.sketch"))
     # A member that comes before a leader is a leader itself, so this keeps each pair once.
-    met = placed.alias("member").join(leaders, "band").where("member.place > leader.place").select(
+    met = placed.alias("member").join(leaders, "band").where("member.part != leader.part and member.place > leader.place").select(
         "member.doc", "member.part", F.struct(same.alias("same"), "leader.part", "leader.doc").alias("pick")).where(F.col("pick.same") >= PLAUSIBLE)
     return met.groupBy("doc", "part").agg(F.max("pick").alias("pick")).select(
         F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
@@ -291,10 +295,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         texts = keep(docs.select(F.col("doc_id").alias("doc"), "text").join(parts.select("doc"), "doc").dropDuplicates(["doc"]))
         sketched = keep(firsts.select("doc", "sketch").join(parts.select("doc"), "doc"))
 
-        links = keep(verify(keep(likeliest_leaders(buckets, sketched)), texts, keep))
-        if not links.isEmpty():
-            parts = keep(moved(parts, roots_of(links, keep)))
-        left = keep(unsettled(buckets.drop("part").join(parts, "doc")).select("doc", "part").distinct())
+        turn, found = 0, FEW_LINKS
+        while found >= FEW_LINKS:
+            links = keep(verify(keep(likeliest_leaders(buckets, sketched, turn)), texts, keep))
+            turn, found = turn + 1, links.count()
+            if found:
+                parts = keep(moved(parts, roots_of(links, keep)))
+                buckets = keep(unsettled(buckets.drop("part").join(parts, "doc")))
+        left = keep(buckets.select("doc", "part").distinct())
         cut = keep(cut_shingles(texts.join(left, "doc")))
         marks = cut.select("doc", "parity").join(sketched, "doc")
         links = keep(verify(keep(similar_sized(keep(rare_shingles(cut)), marks, keep)), texts, keep))

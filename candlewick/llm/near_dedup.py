@@ -124,19 +124,33 @@ def unsettled(buckets: DataFrame) -> DataFrame:
     return buckets.join(mixed.select("band"), "band")
 
 
+def leaders_by_bucket(buckets: DataFrame, sketched: DataFrame, turn: int = 0) -> DataFrame:
+    """Rows (doc, part, pick): for each document, the most similar leader (same, part, doc) in each bucket, by sketch.
+
+    A bucket's leaders are kept in one row. So a document gives at most one row
+    for each of its buckets, however many documents these hold.
+    """
+    placed = buckets.join(sketched, "doc").withColumn("place", F.struct(F.xxhash64(F.lit(turn), "doc"), "doc"))
+    rank = F.row_number().over(Window.partitionBy("band").orderBy("place"))
+    leaders = placed.withColumn("rank", rank).where(F.col("rank") <= LEADERS).groupBy("band").agg(
+        F.collect_list(F.struct("place", "part", "doc", "sketch")).alias("leaders"))
+    picks = []
+    for k in range(LEADERS):
+        leader = F.get("leaders", F.lit(k))
+        same = agreement(F.col("sketch"), leader["sketch"])
+        # A member that comes before a leader is a leader itself, so this keeps each pair once.
+        met = (leader["part"] != F.col("part")) & (leader["place"] < F.col("place")) & (same >= PLAUSIBLE)
+        picks.append(F.when(met, F.struct(same.alias("same"), leader["part"].alias("part"), leader["doc"].alias("doc"))))
+    return placed.join(leaders, "band").select("doc", "part", F.greatest(*picks).alias("pick")).where("pick is not null")
+
+
 def likeliest_leaders(buckets: DataFrame, sketched: DataFrame, turn: int = 0) -> DataFrame:
     """Pairs (leader, leader_part, member, part): each document with the most similar leader of its buckets, by sketch.
 
     Leaders are drawn anew in each ``turn``, and a document only meets those of
     other groups. This settles most copies at little cost. It need not find every link.
     """
-    placed = buckets.join(sketched, "doc").withColumn("place", F.struct(F.xxhash64(F.lit(turn), "doc"), "doc"))
-    rank = F.row_number().over(Window.partitionBy("band").orderBy("place"))
-    leaders = placed.withColumn("rank", rank).where(F.col("rank") <= LEADERS).alias("leader")
-    same = agreement(F.col("member.sketch"), F.col("leader.sketch"))
-    # A member that comes before a leader is a leader itself, so this keeps each pair once.
-    met = placed.alias("member").join(leaders, "band").where("member.part != leader.part and member.place > leader.place").select(
-        "member.doc", "member.part", F.struct(same.alias("same"), "leader.part", "leader.doc").alias("pick")).where(F.col("pick.same") >= PLAUSIBLE)
+    met = leaders_by_bucket(buckets, sketched, turn)
     return met.groupBy("doc", "part").agg(F.max("pick").alias("pick")).select(
         F.col("pick.doc").alias("leader"), F.col("pick.part").alias("leader_part"), F.col("doc").alias("member"), "part")
 

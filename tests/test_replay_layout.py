@@ -34,6 +34,15 @@ def test_a_record_is_unwrapped_once(spark):
     assert plan.count("from_json(") == 4, plan  # two for the record's text and two for the object in it
 
 
+def test_only_texts_with_another_end_are_trimmed(spark):
+    texts = ['{"product_id":"A"}', '{"product_id":"B"} \n', ' {"product_id":"C"}', '"{\\"product_id\\":\\"D\\"}"', ' "{}" ', '{} {}', '{},{}', "{", ""]
+    records = spark.createDataFrame([(i, bytearray(text.encode())) for i, text in enumerate(texts)], "msg_id long, value binary")
+    decoded = wire.decode_wire(records, fields=("product_id",))
+    assert [row.product_id for row in decoded.orderBy("msg_id").collect()] == ["A", "B", "C", "D"] + [None] * 5
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "(EndsWith(_text" in plan and plan.index("EndsWith(_text") < plan.index("EndsWith(rtrim(_text"), plan
+
+
 def test_a_batch_of_trades_adds_one_file_to_each_block(spark):
     path = tempfile.mkdtemp(prefix="trades-") + "/trades"
     table = TradeTable(spark, path, block=10_000)
